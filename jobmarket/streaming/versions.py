@@ -1,0 +1,59 @@
+"""Table versions written by micro-batches, with a commit log that makes replays idempotent."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _missing(exc: Exception) -> bool:
+    text = str(exc)
+    return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
+
+
+class TableVersions:
+    """Versions of one table under ``root``: ``v/<epoch>`` folders and a ``commits`` log.
+
+    A micro-batch writes its version folder (overwriting a half-written one
+    from an interrupted run of the same epoch), then appends its epoch to the
+    commit log. The current table before an epoch is the newest committed
+    version with a smaller epoch, so replaying an epoch gives the same result.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, initial: DataFrame):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.initial = initial
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.root}/commits")
+        except Exception as exc:
+            if _missing(exc):
+                return None
+            raise
+
+    def _path(self, epoch: int) -> str:
+        return f"{self.root}/v/{epoch:012d}"
+
+    def latest_epoch(self, before: int | None = None) -> int | None:
+        commits = self._commits()
+        if commits is None:
+            return None
+        if before is not None:
+            commits = commits.where(F.col("epoch") < before)
+        return commits.agg(F.max("epoch")).first()[0]
+
+    def current(self, before: int | None = None) -> DataFrame:
+        epoch = self.latest_epoch(before)
+        if epoch is None:
+            return self.initial
+        return self.spark.read.parquet(self._path(epoch))
+
+    def commit(self, epoch: int, table: DataFrame) -> DataFrame:
+        path = self._path(epoch)
+        table.write.mode("overwrite").parquet(path)
+        self.spark.createDataFrame([(epoch,)], "epoch bigint").write.mode("append").parquet(
+            f"{self.root}/commits"
+        )
+        return self.spark.read.parquet(path)
