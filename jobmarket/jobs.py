@@ -16,7 +16,6 @@ from jobmarket import enrich
 from jobmarket.functions import json as J
 from jobmarket.functions.codes import (
     contract_code as contract_code_of,
-    department_from_label as department_from_label_of,
     department_from_postcode as department_from_postcode_of,
     is_work_study as is_work_study_of,
     territory_type as territory_type_of,
@@ -81,8 +80,12 @@ def latest_per_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_offers(spark: SparkSession, root: str) -> DataFrame:
-    new = api_offers.upsert_offers(_t(spark, root, "offres"), normalize_offers(spark, root))
-    return write_table(new, f"{run_dir(spark, 'upsert_offers')}/offres")
+    out = run_dir(spark, "upsert_offers")
+    # The load is written once, so the anti-join keys and the new rows read it
+    # instead of parsing the landed pages twice.
+    staged = write_table(normalize_offers(spark, root), f"{out}/normalized")
+    new = api_offers.upsert_offers(_t(spark, root, "offres"), staged)
+    return write_table(new, f"{out}/offres")
 
 
 def ingest_counts(spark: SparkSession, root: str) -> DataFrame:
