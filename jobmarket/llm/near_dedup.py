@@ -40,6 +40,7 @@ SKETCH = 32
 # 0.8 miss each other with a probability of 0.2 ** FEW.
 FEW = 10
 BLOCK = 4000
+FILTER_BITS = 1 << 22
 
 
 def shingles(texts: list[bytes], width: int, hashes: WordHashes) -> list[np.ndarray]:
@@ -151,6 +152,20 @@ def components(links: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def _among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is in ``ids``.
+
+    A map of ``FILTER_BITS`` bits, in words of 32, goes to every task and drops
+    most other rows where they are read, so that their texts are not shuffled
+    for the exact join that follows.
+    """
+    bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    word, mask = F.shiftright(bit, 5), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(id), {FILTER_BITS}) % 32 as int))")
+    held = ids.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    likely = docs.join(F.broadcast(held), word == F.col("word")).where(F.col("bits").bitwiseAND(mask) != 0)
+    return likely.drop("word", "bits").join(ids, "id", "left_semi")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, folder: str, percent: int, full) -> DataFrame:
     """The pairs (a, b) whose full sets are at least ``percent`` similar."""
     side = sets.select("id", "n_shingles", "sketch")
@@ -165,7 +180,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, folder: str,
         f"{folder}/likely",
     )
     needed = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()
-    whole = write_table(full(docs.join(needed, "id", "left_semi")), f"{folder}/sets")
+    whole = write_table(full(_among(docs, needed)), f"{folder}/sets")
     both = likely.join(whole.toDF("a", "x"), "a").join(whole.toDF("b", "y"), "b")
     common = F.size(F.array_intersect("x", "y"))
     return write_table(
@@ -253,7 +268,7 @@ def group(
     )
     left = members.join(split, "value").groupBy("id", "component").agg(F.max(F.expr("component != main")).alias("outside"))
     left = write_table(left, f"{folder}/left")
-    whole = write_table(full(source.join(left, "id", "left_semi")), f"{folder}/left_sets")
+    whole = write_table(full(_among(source, left.select("id"))), f"{folder}/left_sets")
     more = write_table(_compared(whole.join(left, "id"), percent), f"{folder}/rest")
     grouped = components(links.union(more), f"{folder}/components")
 
