@@ -104,7 +104,9 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     warc.write_archives(read_table(spark, root, "pages"), folder)
     captures = warc.assemble(warc.read_archives(spark, folder, payloads=False)).select(
         F.regexp_extract("metadata.head", r"pageId: (-?\d+)", 1).try_cast("bigint").alias("page_id"),
-        "capture_id", F.col("response.type").alias("record_type"), F.col("response.refers_to").alias("refers_to_id"),
+        "capture_id", F.col("response.type").alias("record_type"),
+        # Responses refer to nothing; a key of their own spreads them over the tasks of the join.
+        F.coalesce("response.refers_to", F.concat(F.lit("none "), "capture_id")).alias("refers_to_id"),
         F.col("response.payload_bytes").alias("payload_bytes"), F.col("response.payload_digest").alias("payload_digest"),
     )
     originals = captures.where("record_type = 'response'").select(
