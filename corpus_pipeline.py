@@ -29,8 +29,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of every group of near duplicates."""
-    groups = near_dedup.group(docs.select("doc_id", "text"))
-    return docs.join(groups.where("not kept").select("id"), docs["doc_id"] == groups["id"], "left_anti")
+    return near_dedup.drop_duplicates(docs)
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ ship(__name__)
 SKETCH = 32
 # Hashes under which the full sets that remain are compared: two sets of similarity
 # 0.8 miss each other with a probability of 0.2 ** FEW.
-FEW = 10
+FEW = 8
 BLOCK = 4000
 FILTER_BITS = 1 << 22
 
@@ -152,18 +152,23 @@ def components(links: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def _among(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``ids``.
+def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` with ``marked``: false for rows whose id surely is not in ``ids``.
 
-    A map of ``FILTER_BITS`` bits, in words of 32, goes to every task and drops
-    most other rows where they are read, so that their texts are not shuffled
-    for the exact join that follows.
+    A map of ``FILTER_BITS`` bits, one or more ids to a bit and in words of 32,
+    goes to every task and tells most rows apart where they are read, so that
+    their texts need not be shuffled for an exact join.
     """
     bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
-    word, mask = F.shiftright(bit, 5), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(id), {FILTER_BITS}) % 32 as int))")
-    held = ids.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
-    likely = docs.join(F.broadcast(held), word == F.col("word")).where(F.col("bits").bitwiseAND(mask) != 0)
-    return likely.drop("word", "bits").join(ids, "id", "left_semi")
+    mask = F.expr(f"shiftleft(1L, cast(pmod(xxhash64(id), {FILTER_BITS}) % 32 as int))")
+    held = ids.groupBy(F.shiftright(bit, 5).alias("word")).agg(F.bit_or(mask).alias("bits"))
+    marked = F.coalesce(F.col("bits").bitwiseAND(mask) != 0, F.lit(False))
+    return docs.join(F.broadcast(held), F.shiftright(bit, 5) == F.col("word"), "left").withColumn("marked", marked).drop("word", "bits")
+
+
+def _among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (id, text) whose id is in ``ids``."""
+    return _marked(docs, ids).where("marked").drop("marked").join(ids, "id", "left_semi")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, folder: str, percent: int, full) -> DataFrame:
@@ -200,10 +205,13 @@ def _compared(rows: DataFrame, percent: int) -> DataFrame:
     single = rows.select("id", F.explode("shingles").alias("s")).groupBy("s").agg(F.min("id").alias("id"), F.count("id").alias("n"))
     own = single.where("n = 1").groupBy("id").agg(F.count("n").cast("int").alias("alone"))
     rows = rows.join(own, "id", "left").withColumn("alone", F.coalesce("alone", F.lit(0)))
-    rows = rows.withColumn("size", F.size("shingles"))
+    # A row with too many shingles of its own is similar to no other.
+    rows = rows.withColumn("size", F.size("shingles")).where(100 * (F.col("size") - F.col("alone")) >= percent * F.col("size"))
     keyed = rows.withColumn("few", F.slice("shingles", 1, FEW)).withColumn("value", F.explode("few"))
     blocks = (
-        keyed.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        keyed.groupBy("value")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("outside").alias("open"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("open and low != high")
         .select("value", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     )
     keyed = keyed.join(blocks, "value")
@@ -279,3 +287,17 @@ def group(
         F.coalesce("component", "id").alias("component_id"),
         F.coalesce(F.col("id") == F.coalesce("component", "id"), F.lit(True)).alias("kept"),
     )
+
+
+def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` without those that ``group`` does not keep.
+
+    Only rows that may have to go are shuffled.
+    """
+    gone = group(docs, id_col, text, width, percent).where("not kept").select("id").distinct()
+    row = F.struct(*[column(c) for c in docs.columns]).alias("row")
+    marked = _marked(docs.select(column(id_col).alias("id"), row), gone)
+    stay = marked.where("not marked").select("row").union(
+        marked.where("marked").join(gone, "id", "left_anti").select("row")
+    )
+    return stay.select("row.*")

@@ -107,11 +107,10 @@ def annotate(
     kept = [
         c for c in without(df, added.names) if keep is None or c.lower() in {k.lower() for k in keep}
     ]
-    value = unused(df, "source_value")
     binary = isinstance(df.select(column(source)).schema[0].dataType, T.BinaryType)
     inner = df.select(
-        (column(source) if binary else column(source).cast("string").cast("binary")).alias(value),
-        *[column(c) for c in kept],
+        (column(source) if binary else column(source).cast("string").cast("binary")).alias("source"),
+        *[column(c).alias(f"kept_{i}") for i, c in enumerate(kept)],
     )
     schema = T.StructType(inner.schema.fields[1:] + added.fields)
     names = added.names
@@ -125,4 +124,4 @@ def annotate(
                     part.columns[1:] + [new[n] for n in names], names=schema.names
                 )
 
-    return inner.mapInArrow(run, schema)
+    return inner.mapInArrow(run, schema).toDF(*kept, *names)
