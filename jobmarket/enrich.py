@@ -17,17 +17,20 @@ STOPWORDS = (
     "a", "à", "au", "aux", "d", "de", "des", "du", "en", "et", "f", "h", "l", "la", "le", "les",
     "ou", "par", "pour", "sur", "un", "une", "avec", "dans",
 )
-# Skill dictionaries at most this large are broadcast to the matching tasks.
-DICTIONARY_BROADCAST_ROWS = 200_000
-# A skill is reported when at least this share of its label's object words occur.
-SKILL_MIN_SCORE = 0.5
-SKILL_METHOD = "regex"
+SKILL_METHOD = "phrase"
+# Accented letters of French texts and the letters they are compared as.
+ACCENTS = ("àâäéèêëîïôöùûüÿç", "aaaeeeeiioouuuyc")
+
+
+def all_words(text: Column) -> Column:
+    """Lower-cased words of letters and digits, accents taken off."""
+    plain = F.translate(F.lower(clean_text(text)), *ACCENTS)
+    return F.filter(F.split(plain, r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
 def words(text: Column) -> Column:
-    """Lower-cased words of letters and digits, without stopwords."""
-    tokens = F.split(F.lower(clean_text(text)), r"[^\p{L}\p{N}]+")
-    return F.filter(tokens, lambda w: (F.length(w) > 1) & ~w.isin(*STOPWORDS))
+    """The words of a text without stopwords."""
+    return F.filter(all_words(text), lambda w: ~w.isin(*{w.translate(str.maketrans(*ACCENTS)) for w in STOPWORDS}))
 
 
 # ---- crawl progress -----------------------------------------------------------------
@@ -69,32 +72,30 @@ def match_key(titre: Column, employer: Column, dept: Column) -> Column:
 
 
 def dedupe_offer_sources(offres: DataFrame, web: DataFrame) -> DataFrame:
-    """One row per offer across both sources; offers carried by both collapse into one.
+    """API and web offers in one table, those that both sources carry only once.
 
-    Two rows are the same offer when their normalised title, employer and
-    department agree. The representative row is the API one when there is one,
-    else the smallest id. Rows missing any part of the key stay on their own.
+    A web offer is the same as an API offer when normalised title, employer and
+    department agree; it is then counted with the API offer of smallest id.
+    Offers of one source never collapse, nor do rows that lack a part of the key.
     """
-    shared = [
-        "id", "source", "titre", "nom_acheteur", "code_departement", "code_rome",
-        "type_contrat", "type_contrat_libelle", "date_publication",
-    ]
-    api = offres.select(*shared, F.lit(0).alias("_priority"))
-    site = web.select(*shared, F.lit(1).alias("_priority"))
-    both = api.unionByName(site)
-    key = F.coalesce(
-        match_key(F.col("titre"), F.col("nom_acheteur"), F.col("code_departement")),
-        F.concat(F.lit("#"), F.col("_priority").cast("string"), F.lit(":"), F.col("id")),
+    shared = [c for c in offres.columns if c in set(web.columns)]
+    key = match_key(F.col("titre"), F.col("nom_acheteur"), F.col("code_departement"))
+    api, site = offres.select(*shared, key.alias("_key")), web.select(*shared, key.alias("_key"))
+    carriers = api.where("_key is not null").groupBy("_key").agg(F.min("id").alias("_carrier"))
+    merged = site.join(carriers, "_key").groupBy(F.col("_carrier").alias("id")).agg(
+        F.count(F.lit(1)).alias("n_web"), F.array_sort(F.collect_set("source")).alias("_web_sources")
+    )
+    own = F.array_compact(F.array("source"))
+    kept_api = api.join(merged, "id", "left").select(
+        F.concat(F.lit("api:"), "id").alias("offer_key"), *shared,
+        F.array_sort(F.array_union(own, F.coalesce("_web_sources", F.array().cast("array<string>")))).alias("sources"),
+        F.lit(1).cast("bigint").alias("n_api"), F.coalesce("n_web", F.lit(0)).cast("bigint").alias("n_web"),
     )
-    rep = F.min_by(F.struct(*shared), F.struct("_priority", "id")).alias("_rep")
-    grouped = both.withColumn("offer_key", key).groupBy("offer_key").agg(
-        rep,
-        F.array_sort(F.collect_set("source")).alias("sources"),
-        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
-        F.count_if(F.col("_priority") == 0).cast("bigint").alias("n_api"),
-        F.count_if(F.col("_priority") == 1).cast("bigint").alias("n_web"),
+    kept_web = site.join(carriers, "_key", "left_anti").select(
+        F.concat(F.lit("web:"), "id").alias("offer_key"), *shared, own.alias("sources"),
+        F.lit(0).cast("bigint").alias("n_api"), F.lit(1).cast("bigint").alias("n_web"),
     )
-    return grouped.select("offer_key", "_rep.*", "sources", "n_rows", "n_api", "n_web")
+    return kept_api.unionByName(kept_web).withColumn("n_rows", F.col("n_api") + F.col("n_web"))
 
 
 # ---- tension per occupation and territory ---------------------------------------------
@@ -105,7 +106,9 @@ def tension_by_occupation_territory(offres: DataFrame, raw_stats: DataFrame) ->
 
     ``tension_score`` is offers per hundred job seekers, weighted by the share of
     job seekers who do not find work (100 minus the access rate). It is NULL
-    where one of the two sources is missing.
+    where one of the two sources is missing. Of the statistics of an occupation
+    and department one record counts: newest year, longest duration, then the
+    greatest exit type and figures, however often it was delivered.
     """
     flagged = F.coalesce(F.col("offres_manque_candidats"), F.lit(False))
     volume = offres.where(F.col("code_rome").isNotNull() & F.col("code_departement").isNotNull()).groupBy(
@@ -115,9 +118,10 @@ def tension_by_occupation_territory(offres: DataFrame, raw_stats: DataFrame) ->
         F.count_if(flagged).cast("bigint").alias("n_shortage"),
     )
     staged = stage_stats(raw_stats, F.lit(None).cast("timestamp"))
-    access = staged.groupBy("code_rome", "code_departement").agg(
-        F.avg("taux_acces_emploi").alias("access_rate"),
-        F.sum("nb_demandeurs").cast("bigint").alias("n_job_seekers"),
+    record = F.max(F.struct("annee", "duree_acces_emploi", "type_sortie", "taux_acces_emploi", "nb_demandeurs"))
+    access = staged.groupBy("code_rome", "code_departement").agg(record.alias("_r")).select(
+        "code_rome", "code_departement", F.col("_r.taux_acces_emploi").alias("access_rate"),
+        F.col("_r.nb_demandeurs").cast("bigint").alias("n_job_seekers"),
     )
     joined = volume.join(access, ["code_rome", "code_departement"], "full")
     pressure = F.col("n_offers") * 100.0 / F.col("n_job_seekers")
@@ -135,82 +139,85 @@ def tension_by_occupation_territory(offres: DataFrame, raw_stats: DataFrame) ->
 # ---- skills found in descriptions ---------------------------------------------------
 
 
-def skill_terms(referentiel: DataFrame) -> DataFrame:
-    """Object words of each skill label: its words after the leading verb."""
-    label_words = words(F.col("libelle"))
-    objects = F.array_distinct(F.slice(label_words, 2, 1000))
-    return referentiel.select(
-        "code_competence", F.size(objects).alias("n_terms"), F.explode(objects).alias("term")
-    )
+def extract_skills(offres: DataFrame, referentiel: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Dictionary skills that offer descriptions name, word for word.
 
+    All words of the label have to stand next to each other, the verb included;
+    case, accents and spacing do not matter. Offers and labels meet on the first
+    two words of a label (or its only one), so the dictionary is never compared
+    with every offer. A whole label found is certain: its score is 1.
+    """
 
-def _broadcast_if_small(df: DataFrame, limit: int) -> DataFrame:
-    return F.broadcast(df) if df.count() <= limit else df
+    def phrase(parts: Column) -> Column:
+        return F.concat(F.lit(" "), F.array_join(parts, " "), F.lit(" "))
 
+    labels = referentiel.select("code_competence", all_words(F.col("libelle")).alias("w")).where(F.size("w") > 0)
+    labels = labels.select("code_competence", phrase(F.col("w")).alias("label"), F.array_join(F.slice("w", 1, 2), " ").alias("start"))
+    texts = offres.select(F.col("id").alias("offre_id"), all_words(F.col("description")).alias("w")).where(F.size("w") > 0)
+    pairs = F.transform(F.col("w"), lambda x, i: F.concat_ws(" ", x, F.get("w", i + 1)))
+    starts = texts.select(
+        "offre_id", phrase(F.col("w")).alias("text"), F.explode(F.array_distinct(F.concat("w", pairs))).alias("start")
+    )
+    stamp = F.lit(as_of or datetime(2027, 1, 1)).cast("timestamp")
+    return starts.join(labels, "start").where(F.contains("text", "label")).select(
+        "offre_id", "code_competence", F.lit(1).cast("float").alias("score_confiance"),
+        F.lit(SKILL_METHOD).alias("methode_extraction"), stamp.alias("date_extraction"),
+    ).distinct()
 
-def extract_skills(offres: DataFrame, referentiel: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """Dictionary skills found in offer descriptions, with a confidence score.
 
-    The score is the share of the label's object words present in the
-    description; pairs scoring at least ``SKILL_MIN_SCORE`` are reported.
-    """
-    terms = _broadcast_if_small(skill_terms(referentiel), DICTIONARY_BROADCAST_ROWS)
-    offer_words = offres.select(
-        F.col("id").alias("offre_id"), F.explode(F.array_distinct(words(F.col("description")))).alias("term")
+def missing_skills(offres: DataFrame, referentiel: DataFrame) -> DataFrame:
+    """Skills asked for more often in an occupation's hard-to-fill offers than in all its offers."""
+    offers = offres.where("code_rome is not null").select(
+        F.col("id").alias("offre_id"), "code_rome", F.coalesce("offres_manque_candidats", F.lit(False)).alias("hard")
     )
-    hits = offer_words.join(terms, "term").groupBy("offre_id", "code_competence", "n_terms").agg(
-        F.count(F.lit(1)).alias("n_found")
+    total = offers.groupBy("code_rome").agg(F.count(F.lit(1)).alias("_n"), F.count_if("hard").alias("_hard"))
+    found = extract_skills(offres, referentiel).select("offre_id", "code_competence").join(offers, "offre_id")
+    per_skill = found.groupBy("code_rome", "code_competence").agg(
+        F.count(F.lit(1)).alias("n_offers"), F.count_if("hard").alias("n_forte")
     )
-    score = (F.col("n_found") / F.col("n_terms")).cast("float")
-    stamp = F.lit(as_of or datetime(2027, 1, 1)).cast("timestamp")
-    return hits.where(score >= SKILL_MIN_SCORE).select(
-        "offre_id", "code_competence", score.alias("score_confiance"),
-        F.lit(SKILL_METHOD).alias("methode_extraction"), stamp.alias("date_extraction"),
+    exact = [F.col(c).cast("decimal(19,0)") for c in ("n_forte", "_n", "_hard", "n_offers")]
+    return per_skill.join(total, "code_rome").join(referentiel.select("code_competence", "libelle"), "code_competence").select(
+        "code_rome", "code_competence", "libelle", "n_offers", "n_forte",
+        (F.col("n_forte") / F.col("n_offers")).alias("part_forte"), (F.col("_hard") / F.col("_n")).alias("part_metier"),
+        (exact[0] * exact[1] > exact[2] * exact[3]).alias("manquante"),
     )
 
 
 # ---- occupation of web offers -----------------------------------------------------------
 
 
+def offer_words(offers: DataFrame, *keep: str) -> DataFrame:
+    """The distinct words of each offer's title and description."""
+    text = F.concat_ws(" ", "titre", "description")
+    return offers.select(*keep, F.explode(F.array_distinct(words(text))).alias("word"))
+
+
 def keyword_votes(labelled: DataFrame) -> DataFrame:
-    """For each title word of labelled offers: the occupation it points to and its weight.
+    """How strongly each word of labelled offers speaks for each occupation.
 
-    The weight is the share of the word's offers that carry that occupation,
-    scaled by how specific the word is (inverse document frequency over
-    occupations). Each word votes once, for its most frequent occupation.
+    The weight is the share of the word's offers that carry the occupation,
+    times how specific the word is (inverse frequency over occupations).
     """
-    tokens = labelled.where(F.col("code_rome").isNotNull()).select(
-        "code_rome", F.explode(F.array_distinct(words(F.col("titre")))).alias("word")
-    )
-    n_romes = labelled.where(F.col("code_rome").isNotNull()).agg(F.countDistinct("code_rome").alias("_n"))
-    per = tokens.groupBy("word", "code_rome").agg(F.count(F.lit(1)).alias("n"))
-    per_word = per.groupBy("word").agg(
-        F.max_by(F.struct("n", "code_rome"), F.struct("n", F.col("code_rome"))).alias("_best"),
-        F.sum("n").alias("n_word"),
-        F.count(F.lit(1)).alias("n_word_romes"),
-    )
-    idf = F.log((F.col("_n") + 1) / F.col("n_word_romes"))
-    one = F.lit(1).alias("_one")
-    with_n = per_word.select("*", one).join(F.broadcast(n_romes.select("*", one)), "_one")
-    return with_n.select(
-        "word", F.col("_best.code_rome").alias("code_rome"),
-        (F.col("_best.n") / F.col("n_word") * idf).alias("weight"),
-    ).where(F.col("weight") > 0)
+    known = labelled.where("code_rome is not null")
+    per = offer_words(known, "code_rome").groupBy("word", "code_rome").agg(F.count(F.lit(1)).alias("n"))
+    per_word = per.groupBy("word").agg(F.sum("n").alias("n_word"), F.count(F.lit(1)).alias("n_romes"))
+    every = known.agg(F.countDistinct("code_rome").alias("_every"))
+    weight = F.col("n") / F.col("n_word") * F.log((F.col("_every") + 1) / F.col("n_romes"))
+    return per.join(per_word, "word").crossJoin(F.broadcast(every)).select("word", "code_rome", weight.alias("weight"))
 
 
 def assign_rome(offers: DataFrame, votes: DataFrame, id_col: str = "id") -> DataFrame:
-    """Occupation with the greatest summed keyword weight per offer (ties: smallest code)."""
-    tokens = offers.select(id_col, F.explode(F.array_distinct(words(F.col("titre")))).alias("word"))
-    scored = tokens.join(votes, "word").groupBy(id_col, "code_rome").agg(F.sum("weight").alias("score"))
-    order = F.struct((-F.col("score")).alias("s"), F.col("code_rome").alias("c"))
+    """Occupation with the greatest summed weight per offer (ties: smallest code)."""
+    scored = offer_words(offers, id_col).join(votes, "word").groupBy(id_col, "code_rome").agg(
+        F.round(F.sum("weight"), 9).alias("score")
+    )
     best = scored.groupBy(id_col).agg(
-        F.min_by("code_rome", order).alias("code_rome"), F.max("score").alias("score")
+        F.min_by("code_rome", F.struct(-F.col("score"), "code_rome")).alias("code_rome"), F.max("score").alias("score")
     )
     return offers.select(id_col).distinct().join(best, id_col, "left")
 
 
 def detect_rome(web: DataFrame, offres: DataFrame) -> DataFrame:
-    """An occupation code for each web offer from its title, learnt from API offers."""
-    votes = keyword_votes(offres)
-    found = assign_rome(web, votes)
+    """An occupation code for each web offer from its title and description, learnt from API offers."""
+    found = assign_rome(web, keyword_votes(offres))
     return found.select("id", F.col("code_rome").alias("code_rome_detected"), F.round("score", 6).alias("score"))

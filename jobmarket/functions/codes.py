@@ -70,4 +70,4 @@ def territory_type(dept: Column | str, explicit: str | None = None) -> Column:
     if explicit is not None:
         return F.lit(explicit)
     text = _col(dept)
-    return F.when(text.rlike(r"^[0-9]{2}$"), F.lit("DEP")).otherwise(F.lit("REG"))
+    return F.when(text.rlike(r"^[0-9]{2}\z"), F.lit("DEP")).otherwise(F.lit("REG"))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 # 1-6 fraction digits, then optional Z or a +hh:mm / -hh:mm offset.
 ISO_DATETIME = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
-    r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,6}))?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,6}))?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
-ISO_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _part(text: Column, idx: int) -> Column:
@@ -41,7 +41,7 @@ def parse_timestamp(c: Column | str) -> Column:
         sign * (off_h * 3600 + off_m * 60)
     )
     utc = F.timestamp_add("SECOND", -offset_secs, local)
-    return F.when(ok & offset_ok, utc)
+    return F.when(ok & offset_ok & (seconds < 60), utc)
 
 
 def posting_date(c: Column | str) -> Column:

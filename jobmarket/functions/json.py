@@ -19,8 +19,21 @@ def _col(c: Column | str) -> Column:
 
 
 def parse(text: Column | str) -> Column:
-    """Parse JSON text into a variant; NULL when the text is not JSON."""
-    return F.try_parse_json(_col(text))
+    """Parse JSON text into a variant; NULL when the text is not exactly one JSON value.
+
+    The parser stops after the first value it reads, so the text is read as the
+    first of two array elements: anything after it moves or hides the second.
+    """
+    end = "\x01"
+    pair = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(',"\\u0001"]')))
+
+    def only(v: Column) -> Column:
+        second = F.try_variant_get(v, "$[1]", "string")
+        third = F.try_variant_get(v, "$[2]", "variant")
+        return F.when((second == end) & third.isNull(), F.variant_get(v, "$[0]", "variant"))
+
+    # Inside an array the text is parsed once, however often the value is used.
+    return F.get(F.transform(F.array(pair), only), 0)
 
 
 def key_path(*keys: str) -> str:

@@ -385,6 +385,10 @@ def extract_skills(spark: SparkSession, root: str) -> DataFrame:
     return enrich.extract_skills(_t(spark, root, "offres"), _t(spark, root, "competences_referentiel"))
 
 
+def missing_skills(spark: SparkSession, root: str) -> DataFrame:
+    return enrich.missing_skills(_t(spark, root, "annonces_api"), _t(spark, root, "competences_referentiel"))
+
+
 def detect_rome(spark: SparkSession, root: str) -> DataFrame:
     return enrich.detect_rome(_t(spark, root, "web_offres"), _t(spark, root, "offres"))
 

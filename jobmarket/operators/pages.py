@@ -69,7 +69,7 @@ def page_type() -> Column:
 
 def job_posting() -> Column:
     """The first linked-data candidate typed as a job posting, as a variant."""
-    docs = F.transform(F.col("parts.ld_scripts"), lambda s: F.try_parse_json(s))
+    docs = F.transform(F.col("parts.ld_scripts"), J.parse)
     candidates = F.transform(
         docs,
         lambda v: F.when(J.is_object(v), v).when(J.is_array(v), F.try_variant_get(v, "$[0]", "variant")),

@@ -54,10 +54,8 @@ def salary_histogram(web: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
         F.col("v").isNotNull()
     )
     bounds = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    v = F.col("v").cast("decimal(20,0)")
-    lo = F.col("lo").cast("decimal(20,0)")
-    hi = F.col("hi").cast("decimal(20,0)")
-    raw_bin = F.floor((v - lo) * F.lit(bins) / (hi - lo)) + 1
+    v, lo, hi = (f"cast({c} as decimal(20,0))" for c in ("v", "lo", "hi"))
+    raw_bin = F.expr(f"(({v} - {lo}) * {int(bins)}) div nullif({hi} - {lo}, 0)") + 1
     bin_no = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins)))
     width = (F.col("hi").cast("double") - F.col("lo").cast("double")) / bins
     binned = _with_one_row(values, bounds).select(

@@ -21,8 +21,8 @@ from jobmarket.functions import json as J
 TRUE_WORDS = ("true", "t", "yes", "y", "on", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
-DOT_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
+DOT_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 @dataclass(frozen=True)

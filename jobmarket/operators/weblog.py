@@ -12,8 +12,8 @@ from jobmarket.sources.jsonl import read_log_lines
 
 FLAG_TRUE = ("true", "t", "1")
 FLAG_FALSE = ("false", "f", "0")
-INT_TEXT = r"^[+-]?[0-9]+$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INT_TEXT = r"^[+-]?[0-9]+\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _flag(c: Column) -> Column:
@@ -57,7 +57,7 @@ def offer_lines(offers: DataFrame, batch_id: Column) -> Column:
         if dtype == "date":
             c = F.date_format(c, "yyyy-MM-dd")
         elif name == "raw_data":
-            c = F.coalesce(F.try_parse_json(c), c.cast("variant"))
+            c = F.coalesce(J.parse(c), c.cast("variant"))
         parts.append((name, c))
     parts.append(("batch_id", batch_id.cast("bigint")))
     return J.json_object(parts)

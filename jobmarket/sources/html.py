@@ -102,6 +102,11 @@ class _Tree(HTMLParser):
         else:
             self.open.append(idx)
 
+    def parse_marked_section(self, i, report=1):
+        """Skip sections such as ``<![x[ ... ]]>``, known or not, as browsers do."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
+
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID_TAGS and self.open and self.open[-1] == len(self.elements) - 1:

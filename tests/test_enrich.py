@@ -1,85 +1,49 @@
-"""Enrichment jobs against brute-force versions and held-out accuracy."""
+"""Enrichment jobs on small tables made up for the tests, with results written by hand."""
 
-import math
-import re
 from datetime import datetime, timezone
 
-from pyspark.sql import functions as F
-
-from jobmarket import enrich, jobs
+from jobmarket import enrich
 from jobmarket.schemas import OFFER_PAGES, ddl
 
 T0 = datetime(2026, 8, 1, tzinfo=timezone.utc)
 
 
-def brute_words(text):
-    if text is None:
-        return []
-    return [w for w in re.split(r"[^\w]+|_", text.lower()) if len(w) > 1 and w not in enrich.STOPWORDS]
+SKILLS = [("C1", "Souder des tubes inox"), ("C2", "Lire un plan"), ("C3", "Soudure"), ("C4", "Peindre des pièces"), ("C5", "Python")]
 
 
-def test_skills_match_brute_force(spark):
-    # Made-up dictionary and descriptions.
-    ref = spark.createDataFrame(
-        [("CMP1", "Souder des tubes inox", "technique"), ("CMP2", "Lire un plan", None),
-         ("CMP3", "Régler une presse hydraulique", "technique")],
-        "code_competence string, libelle string, categorie string",
-    )
+def test_skills_are_found_word_for_word(spark):
+    ref = spark.createDataFrame(SKILLS, "code_competence string, libelle string")
     offres = spark.createDataFrame(
-        [("A", "Soudure de tubes en inox, lecture de plan."), ("B", "Presse et moule"), ("C", None),
-         ("D", "Plan, plan et PLAN")],
+        [("A", "SOUDER des\u00a0tubes  inox, lire le plan"), ("B", "Soudure et Python exigés"), ("C", None),
+         ("D", "Contrôle des pièces, pythons"), ("E", "peindre des pieces; Lire un plan")],
         "id string, description string",
     )
-    got = {(r.offre_id, r.code_competence): round(r.score_confiance, 4) for r in enrich.extract_skills(offres, ref).collect()}
-    want = {}
-    for code, label, _ in ref.collect():
-        terms = list(dict.fromkeys(brute_words(label)[1:]))
-        for oid, desc in offres.collect():
-            found = set(brute_words(desc))
-            score = sum(t in found for t in terms) / len(terms)
-            if score >= enrich.SKILL_MIN_SCORE:
-                want[(oid, code)] = round(score, 4)
-    assert got == want
+    got = {(r.offre_id, r.code_competence) for r in enrich.extract_skills(offres, ref).collect()}
+    assert got == {("A", "C1"), ("B", "C3"), ("B", "C5"), ("E", "C4"), ("E", "C2")}
 
 
-def brute_rome(train, offers):
-    """Each title word votes for its most frequent occupation, weighted by specificity."""
-    per_word = {}
-    for title, rome in train:
-        for w in set(brute_words(title)):
-            per_word.setdefault(w, {}).setdefault(rome, 0)
-            per_word[w][rome] += 1
-    n_romes = len({rome for _, rome in train})
-    votes = {}
-    for w, counts in per_word.items():
-        best = max(counts.items(), key=lambda kv: (kv[1], kv[0]))
-        weight = best[1] / sum(counts.values()) * math.log((n_romes + 1) / len(counts))
-        if weight > 0:
-            votes[w] = (best[0], weight)
-    out = {}
-    for oid, title in offers:
-        scores = {}
-        for w in set(brute_words(title)):
-            if w in votes:
-                rome, weight = votes[w]
-                scores[rome] = scores.get(rome, 0.0) + weight
-        out[oid] = min(scores, key=lambda r: (-scores[r], r)) if scores else None
-    return out
+def test_missing_skills_compare_shares_exactly(spark):
+    ref = spark.createDataFrame(SKILLS, "code_competence string, libelle string")
+    offres = spark.createDataFrame(
+        [("1", "R1", "Soudure", True), ("2", "R1", "Python", None), ("3", "R1", "Python, soudure", True), ("4", "R1", None, False),
+         ("5", None, "Python", True)],
+        "id string, code_rome string, description string, offres_manque_candidats boolean",
+    )
+    got = {r.code_competence: (r.n_offers, r.n_forte, r.part_metier, r.manquante) for r in enrich.missing_skills(offres, ref).collect()}
+    assert got == {"C3": (2, 2, 0.5, True), "C5": (2, 1, 0.5, False)}
 
 
-def test_detect_rome_matches_brute_force(spark):
-    # Made-up titles and occupation codes.
-    train = [
-        ("Soudeur TIG H/F", "H2913"), ("Soudeur MIG", "H2913"), ("Soudeur monteur", "H2901"),
-        ("Tourneur fraiseur", "H2903"), ("Fraiseur CN", "H2903"), ("Monteur câbleur", "H2901"),
-        ("Agent de maintenance", "I1304"), ("Technicien maintenance", "I1304"), ("Opérateur", None),
-    ]
-    offers = [("w1", "Soudeur confirmé"), ("w2", "Fraiseur monteur"), ("w3", "Cuisinier"), ("w4", None),
-              ("w5", "Monteur soudeur")]
-    labelled = spark.createDataFrame(train, "titre string, code_rome string")
-    web = spark.createDataFrame(offers, "id string, titre string")
+def test_occupation_can_come_from_the_description_alone(spark):
+    labelled = spark.createDataFrame(
+        [("Soudeur", "cordon tig", "H1"), ("Soudeur", "acier tig", "H1"), ("Fraiseur", "usinage", "H2"), ("Vague", "usinage", None)],
+        "titre string, description string, code_rome string",
+    )
+    web = spark.createDataFrame(
+        [("a", "Poste à pourvoir", "usinage de pièces"), ("b", "Soudeur", None), ("c", None, None), ("d", "Cuisinier", "cuisine")],
+        "id string, titre string, description string",
+    )
     got = {r.id: r.code_rome for r in enrich.assign_rome(web, enrich.keyword_votes(labelled)).collect()}
-    assert got == brute_rome([t for t in train if t[1]], offers)
+    assert got == {"a": "H2", "b": "H1", "c": None, "d": None}
 
 
 def test_pending_inputs_brute_force(spark):
@@ -96,8 +60,12 @@ def test_pending_inputs_brute_force(spark):
     assert got == [9, 12]
 
 
-def test_merged_sources_collapse_shared_offers(spark, sf001):
-    merged = jobs.dedupe_offer_sources(spark, sf001)
-    total = spark.read.parquet(f"{sf001}/offres.parquet").count() + spark.read.parquet(f"{sf001}/web_offres.parquet").count()
-    assert merged.agg(F.sum("n_rows")).first()[0] == total
-    assert merged.select("offer_key").distinct().count() == merged.count()
+def test_only_offers_of_both_sources_collapse(spark):
+    ddl_ = "id string, source string, titre string, nom_acheteur string, code_departement string"
+    api = spark.createDataFrame(
+        [("1", "api", "Technicien niveau 2", "ACME", "38"), ("2", "api", "Technicien niveau 2", "ACME", "38"),
+         ("3", "api", "Technicien niveau 3", "ACME", "38"), ("4", "api", None, "ACME", "38")], ddl_)
+    web = spark.createDataFrame(
+        [("8", "web", "technicien, niveau 2", "Acme", "38"), ("9", "web", "Soudeur", "ACME", "38"), ("10", "web", None, "ACME", "38")], ddl_)
+    got = {r.offer_key: (r.n_api, r.n_web) for r in enrich.dedupe_offer_sources(api, web).collect()}
+    assert got == {"api:1": (1, 1), "api:2": (1, 0), "api:3": (1, 0), "api:4": (1, 0), "web:9": (0, 1), "web:10": (0, 1)}
