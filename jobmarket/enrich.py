@@ -118,7 +118,7 @@ def tension_by_occupation_territory(offres: DataFrame, raw_stats: DataFrame) ->
         F.count_if(flagged).cast("bigint").alias("n_shortage"),
     )
     staged = stage_stats(raw_stats, F.lit(None).cast("timestamp"))
-    record = F.max(F.struct("annee", "duree_acces_emploi", "type_sortie", "taux_acces_emploi", "nb_demandeurs"))
+    record = F.max(F.struct("annee", "duree_acces_emploi_mois", "type_sortie", "taux_acces_emploi", "nb_demandeurs"))
     access = staged.groupBy("code_rome", "code_departement").agg(record.alias("_r")).select(
         "code_rome", "code_departement", F.col("_r.taux_acces_emploi").alias("access_rate"),
         F.col("_r.nb_demandeurs").cast("bigint").alias("n_job_seekers"),

@@ -382,7 +382,9 @@ def tension_by_occupation_territory(spark: SparkSession, root: str) -> DataFrame
 
 
 def extract_skills(spark: SparkSession, root: str) -> DataFrame:
-    return enrich.extract_skills(_t(spark, root, "offres"), _t(spark, root, "competences_referentiel"))
+    """Skills named in the descriptions of all API offers: the stored ones and the postings kept beside them."""
+    offers = [_t(spark, root, name).select("id", "description") for name in ("offres", "annonces_api")]
+    return enrich.extract_skills(offers[0].union(offers[1]), _t(spark, root, "competences_referentiel"))
 
 
 def missing_skills(spark: SparkSession, root: str) -> DataFrame:

@@ -69,3 +69,22 @@ def test_only_offers_of_both_sources_collapse(spark):
         [("8", "web", "technicien, niveau 2", "Acme", "38"), ("9", "web", "Soudeur", "ACME", "38"), ("10", "web", None, "ACME", "38")], ddl_)
     got = {r.offer_key: (r.n_api, r.n_web) for r in enrich.dedupe_offer_sources(api, web).collect()}
     assert got == {"api:1": (1, 1), "api:2": (1, 0), "api:3": (1, 0), "api:4": (1, 0), "web:9": (0, 1), "web:10": (0, 1)}
+
+
+def test_repeated_statistics_do_not_change_the_tension(spark):
+    offres = spark.createDataFrame(
+        [("H1", "38", True), ("H1", "38", None), ("H2", "38", False)],
+        "code_rome string, code_departement string, offres_manque_candidats boolean",
+    )
+    newest = ("H1", "l", "38", "d", 2026, 12, 40.0, 50, "emploi", "H1", "38", 12)
+    rows = [newest, newest, ("H1", "l", "38", "d", 2025, 12, 90.0, 999, "emploi", "H1", "38", 12)]
+    stats = spark.createDataFrame(
+        rows,
+        "code_rome string, libelle_rome string, code_departement string, libelle_departement string, annee int, "
+        "duree_acces_emploi int, taux_acces_emploi double, nb_demandeurs int, type_sortie string, rome_query string, "
+        "dept_query string, duree_mois int",
+    )
+    got = {r.code_rome: (r.n_offers, r.n_shortage, r.n_job_seekers, r.tension_score)
+           for r in enrich.tension_by_occupation_territory(offres, stats).collect()}
+    # 2 offers for 50 job seekers, of whom 60 % find no work.
+    assert got == {"H1": (2, 1, 50, 2.4), "H2": (1, 0, None, None)}
