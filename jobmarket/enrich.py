@@ -59,12 +59,25 @@ def pending_inputs(spark: SparkSession, crawled: DataFrame, page_range: tuple[in
 # ---- merged offer sources -----------------------------------------------------------
 
 
+# A vacancy shows up on the web at most this many days after the API carried it.
+MAX_DAYS_LATER = 7
+# Legal forms that may end a company name.
+LEGAL_FORMS = ("sa", "sas", "sarl")
+# Columns that only web offers have.
+WEB_ONLY = ("qualification_libelle", "lieu_travail_libelle", "region", "alternance", "salaire_libelle", "reference_interne")
+
+
+def joined_words(parts: Column) -> Column:
+    """Words as one text to compare by; NULL without words."""
+    return F.nullif(F.array_join(parts, " "), F.lit(""))
+
+
 def match_key(titre: Column, employer: Column, dept: Column) -> Column:
-    """Normalised title, employer and department; NULL when any is unknown."""
-    def norm(c: Column) -> Column:
-        return F.nullif(F.array_join(words(c), " "), F.lit(""))
+    """Words of title and employer, and the department; NULL when any is unknown.
 
-    parts = [norm(titre), norm(employer), clean_text(dept)]
+    Web offers name overseas departments by two digits, so only those are compared.
+    """
+    parts = [joined_words(words(titre)), joined_words(all_words(employer)), F.substring(clean_text(dept), 1, 2)]
     return F.when(
         parts[0].isNotNull() & parts[1].isNotNull() & parts[2].isNotNull(),
         F.concat_ws("|", *parts),
@@ -72,30 +85,83 @@ def match_key(titre: Column, employer: Column, dept: Column) -> Column:
 
 
 def dedupe_offer_sources(offres: DataFrame, web: DataFrame) -> DataFrame:
-    """API and web offers in one table, those that both sources carry only once.
-
-    A web offer is the same as an API offer when normalised title, employer and
-    department agree; it is then counted with the API offer of smallest id.
-    Offers of one source never collapse, nor do rows that lack a part of the key.
+    """API and web offers in one table, a vacancy that both sources carry only once.
+
+    A web offer is the vacancy of an API offer with the same title, employer and
+    department that was published on the same day or up to a week before; of
+    several the latest one, then the smallest id. The row keeps both ids and the
+    API offer's values, completed from the web. A vacancy posted several times
+    on the web keeps the first web id. API offers never collapse with each
+    other, nor do web offers that no API offer matches.
     """
-    shared = [c for c in offres.columns if c in set(web.columns)]
-    key = match_key(F.col("titre"), F.col("nom_acheteur"), F.col("code_departement"))
-    api, site = offres.select(*shared, key.alias("_key")), web.select(*shared, key.alias("_key"))
-    carriers = api.where("_key is not null").groupBy("_key").agg(F.min("id").alias("_carrier"))
-    merged = site.join(carriers, "_key").groupBy(F.col("_carrier").alias("id")).agg(
-        F.count(F.lit(1)).alias("n_web"), F.array_sort(F.collect_set("source")).alias("_web_sources")
+    key = match_key(F.col("titre"), F.col("nom_acheteur"), F.col("code_departement")).alias("_key")
+    site = web.select("*", key)
+    # One row per key and day, met by equality on one of the eight days before.
+    days = offres.select("id", "date_publication", key).where(F.col("_key").isNotNull()).groupBy(
+        "_key", F.col("date_publication").alias("_day")
+    ).agg(F.min("id").alias("id_api"))
+    back = F.explode(F.transform(F.sequence(F.lit(0), F.lit(MAX_DAYS_LATER)), lambda n: F.date_sub("date_publication", n)))
+    found = site.select(F.col("id").alias("id_web"), "_key", back.alias("_day")).join(days, ["_key", "_day"]).groupBy(
+        "id_web"
+    ).agg(F.max_by("id_api", "_day").alias("id_api"))
+    first = found.groupBy("id_api").agg(F.min("id_web").alias("id_web"))
+
+    shared = [c for c in offres.columns if c != "id" and c in web.columns]
+    types = {f.name: f.dataType for f in offres.schema.fields}
+    extra = [c for c in WEB_ONLY if c in web.columns]
+    partner = web.join(first, web["id"] == first["id_web"]).select(
+        "id_api", "id_web", F.struct(*shared, *extra).alias("_web")
     )
-    own = F.array_compact(F.array("source"))
-    kept_api = api.join(merged, "id", "left").select(
-        F.concat(F.lit("api:"), "id").alias("offer_key"), *shared,
-        F.array_sort(F.array_union(own, F.coalesce("_web_sources", F.array().cast("array<string>")))).alias("sources"),
-        F.lit(1).cast("bigint").alias("n_api"), F.coalesce("n_web", F.lit(0)).cast("bigint").alias("n_web"),
+    order = [c for c in offres.columns if c != "id"]
+    api = offres.withColumnRenamed("id", "id_api").join(partner, "id_api", "left").select(
+        "id_api", "id_web",
+        *[F.coalesce(F.col(c), F.col(f"_web.{c}").cast(types[c])).alias(c) if c in shared else F.col(c) for c in order],
+        *[F.col(f"_web.{c}").alias(c) for c in extra],
     )
-    kept_web = site.join(carriers, "_key", "left_anti").select(
-        F.concat(F.lit("web:"), "id").alias("offer_key"), *shared, own.alias("sources"),
-        F.lit(0).cast("bigint").alias("n_api"), F.lit(1).cast("bigint").alias("n_web"),
+    alone = web.join(found.select(F.col("id_web").alias("id")), "id", "left_anti").select(
+        F.lit(None).cast("string").alias("id_api"), F.col("id").alias("id_web"),
+        *[(F.col(c) if c in shared else F.lit(None)).cast(types[c]).alias(c) for c in order], *extra,
     )
-    return kept_api.unionByName(kept_web).withColumn("n_rows", F.col("n_api") + F.col("n_web"))
+    return api.unionByName(alone)
+
+
+def company_name(name: Column) -> Column:
+    """The words of a company name without a legal form at the end, unless that is all of it."""
+    w = all_words(name)
+    formal = (F.size(w) > 1) & F.element_at(w, -1).isin(*LEGAL_FORMS)
+    return F.when(F.size(w) > 0, joined_words(F.when(formal, F.slice(w, F.lit(1), F.size(w) - 1)).otherwise(w)))
+
+
+def add_companies(offers: DataFrame, register: DataFrame) -> DataFrame:
+    """Add ``siren`` from the company register and complete ``code_naf`` from it.
+
+    A name that one company bears gives it. Where several bear it, the only one
+    in the offer's department counts; otherwise no company is named.
+    """
+    companies = register.select(
+        company_name(F.col("denomination")).alias("_name"), F.col("code_departement").alias("_dept"),
+        F.struct("siren", F.col("code_naf").alias("naf")).alias("company"),
+    ).where(F.col("_name").isNotNull())
+
+    def only(*keys: str, out: str) -> DataFrame:
+        groups = companies.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.any_value("company").alias(out))
+        return groups.where(F.col("_n") == 1).drop("_n")
+
+    named = offers.withColumn("_name", company_name(F.col("nom_acheteur"))).withColumn("_dept", F.col("code_departement"))
+    found = named.join(only("_name", out="_alone"), "_name", "left").join(
+        only("_name", "_dept", out="_local"), ["_name", "_dept"], "left"
+    ).withColumn("_company", F.coalesce("_alone", "_local"))
+    return found.withColumn("code_naf", F.coalesce("code_naf", "_company.naf")).select(
+        *offers.columns, F.col("_company.siren").alias("siren")
+    )
+
+
+def build_offer_base(offres: DataFrame, web: DataFrame, register: DataFrame) -> DataFrame:
+    """Both sources merged, with occupations detected for web offers and companies from the register."""
+    merged = dedupe_offer_sources(offres, web)
+    detected = detect_rome(web, offres).select(F.col("id").alias("id_web"), "code_rome_detected")
+    coded = merged.join(detected, "id_web", "left").withColumn("code_rome", F.coalesce("code_rome", "code_rome_detected"))
+    return add_companies(coded.select(*merged.columns), register)
 
 
 # ---- tension per occupation and territory ---------------------------------------------

@@ -6,7 +6,7 @@ JSON null (a variant null), which the validation rules depend on.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.functions.dates import iso_datetime_text
@@ -36,6 +36,24 @@ def parse(text: Column | str) -> Column:
     return F.get(F.transform(F.array(pair), only), 0)
 
 
+def computed_once(df: DataFrame, *columns: Column) -> DataFrame:
+    """Add columns that later steps use many times, such as a parsed text.
+
+    A plain column is copied into every expression and pushed-down filter that
+    uses it. The output of a generator, here over a single row, is not.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*columns))))
+
+
+def keys_of(v: Column, keys: list[str]) -> Column:
+    """The named keys of a variant object, read in one pass, as a struct of variants.
+
+    NULL when the variant is no object; an absent key is SQL NULL.
+    """
+    layout = ", ".join(f"`{k}`: variant" for k in keys)
+    return F.try_variant_get(v, "$", f"struct<{layout}>")
+
+
 def key_path(*keys: str) -> str:
     """A variant path to nested object keys, e.g. key_path('a', '@b') is $["a"]["@b"]."""
     return "$" + "".join(f'["{k}"]' for k in keys)

@@ -125,6 +125,10 @@ def ingest_api_offers(spark: SparkSession, root: str) -> DataFrame:
     return load.table
 
 
+def offer_history(spark: SparkSession, root: str) -> DataFrame:
+    return api_offers.offer_history(_t(spark, root, "offer_responses"))
+
+
 # ---- stored API offers ------------------------------------------------------------
 
 
@@ -247,11 +251,19 @@ def ingest_web_offers(spark: SparkSession, root: str, page_range: tuple[int, int
 
 
 def read_jsonl(spark: SparkSession, root: str) -> DataFrame:
-    return jsonl.read_jsonl(_t(spark, root, "web_offer_log"))
+    """Readable lines of the offer log; the run's folder keeps the count of dropped lines per delivery."""
+    out = run_dir(spark, "read_jsonl")
+    lines = write_table(jsonl.parsed_lines(_t(spark, root, "web_offer_log")), f"{out}/lines")
+    write_table(jsonl.dropped_lines(lines), f"{out}/dropped")
+    return lines.where("readable").drop("readable", "line")
 
 
 def cast_web_offers(spark: SparkSession, root: str) -> DataFrame:
-    return weblog.cast_web_offers(jsonl.read_jsonl(_t(spark, root, "web_offer_log")))
+    """Typed log rows; the run's folder keeps the rejected ones with the fields that failed."""
+    out = run_dir(spark, "cast_web_offers")
+    rows = write_table(weblog.checked_log_rows(jsonl.read_jsonl(_t(spark, root, "web_offer_log"))), f"{out}/rows")
+    write_table(rows.where("reason is not null"), f"{out}/rejected")
+    return rows.where("reason is null").drop("reason")
 
 
 def upsert_web_offers(spark: SparkSession, root: str) -> DataFrame:
@@ -346,6 +358,22 @@ def ingest_stats(spark: SparkSession, root: str) -> DataFrame:
     return load.table
 
 
+def load_report(spark: SparkSession, root: str) -> DataFrame:
+    """Run the three loads and report what each received, accepted, left out and now holds."""
+    out = run_dir(spark, "load_report")
+    loads = [
+        api_offers.load_api_offers(_t(spark, root, "offer_responses"), _t(spark, root, "offres"), f"{out}/api"),
+        web_offers.load_web_offers(
+            _t(spark, root, "offer_pages"), _t(spark, root, "web_offres"), _as_of(), f"{out}/web", log_dir=f"{out}/log"
+        ),
+        stat_plans.load_stats(
+            _t(spark, root, "stat_responses"), _t(spark, root, "raw_stat_acces_emploi"), _as_of().cast("timestamp"),
+            f"{out}/stats",
+        ),
+    ]
+    return loads[0].counts.union(loads[1].counts).union(loads[2].counts)
+
+
 # ---- constraints and skills ----------------------------------------------------------
 
 
@@ -377,6 +405,14 @@ def dedupe_offer_sources(spark: SparkSession, root: str) -> DataFrame:
     return enrich.dedupe_offer_sources(_t(spark, root, "offres"), _t(spark, root, "web_offres"))
 
 
+def build_offer_base(spark: SparkSession, root: str) -> DataFrame:
+    """Postings of both sources without duplicates, with occupation, company and industry codes."""
+    base = enrich.build_offer_base(
+        _t(spark, root, "annonces_api"), _t(spark, root, "annonces_web"), _t(spark, root, "registre_entreprises")
+    )
+    return write_table(base, f"{run_dir(spark, 'build_offer_base')}/offers")
+
+
 def tension_by_occupation_territory(spark: SparkSession, root: str) -> DataFrame:
     return enrich.tension_by_occupation_territory(_t(spark, root, "offres"), _t(spark, root, "raw_stat_acces_emploi"))
 

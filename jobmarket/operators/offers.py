@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobmarket.functions import json as J
 from jobmarket.functions.codes import department_from_label, sector_label
 from jobmarket.functions.dates import parse_timestamp
-from jobmarket.operators.validation import Field, absent, field_columns
+from jobmarket.operators.validation import Field, checked_fields
 from jobmarket.session import configure
 from jobmarket.sources.landing import resolve_repeated_pages
 
@@ -124,19 +124,9 @@ def flatten_offer_responses(responses: DataFrame) -> DataFrame:
 
 def checked_offers(elements: DataFrame) -> DataFrame:
     """Each element with its validity, reason and normalised offer columns."""
-    rec = F.col("offer")
-    values, reason = field_columns(rec, OFFER_FIELDS)
-    by_out = {f.out: f for f in OFFER_FIELDS}
-    typed = elements.select(
-        *ELEMENT_KEYS,
-        "offer",
-        *values,
-        reason.alias("reason"),
-        absent(rec, by_out["_manque_candidats"]).alias("_manque_absent"),
-        absent(rec, by_out["_accessible_th"]).alias("_th_absent"),
-    )
+    typed = checked_fields(elements.select(*ELEMENT_KEYS, "offer"), "offer", OFFER_FIELDS)
     created = parse_timestamp(F.col("_date_creation_text"))
-    label = J.as_text(J.get(F.col("offer"), "lieuTravail", "libelle"))
+    label = J.as_text(J.get(F.col("_lieu_travail"), "libelle"))
     return typed.select(
         *ELEMENT_KEYS,
         F.col("reason").isNull().alias("valid"),
@@ -150,9 +140,9 @@ def checked_offers(elements: DataFrame) -> DataFrame:
         J.employer_name(F.col("offer")).alias("nom_acheteur"),
         department_from_label(label).alias("code_departement"),
         "nombre_postes",
-        F.when(F.col("_th_absent"), F.lit(False)).otherwise(F.col("_accessible_th"))
+        F.when(F.col("given._accessible_th").isNull(), F.lit(False)).otherwise(F.col("_accessible_th"))
         .alias("accessible_th"),
-        F.when(F.col("_manque_absent"), F.lit(False)).otherwise(F.col("_manque_candidats"))
+        F.when(F.col("given._manque_candidats").isNull(), F.lit(False)).otherwise(F.col("_manque_candidats"))
         .alias("offres_manque_candidats"),
         "description",
         F.when(created.isNotNull(), F.substring("_date_creation_text", 1, 10).cast("date"))

@@ -42,12 +42,13 @@ OFFER_SELECTORS = {
 PAGE_KEYS = ["batch_id", "page_id"]
 
 
-def read_pages(pages: DataFrame, extra_selectors: dict | None = None, keep_html: bool = False) -> DataFrame:
-    """Scanned pages with their tokenised ``parts`` (NULL when there is no markup)."""
+def read_pages(pages: DataFrame, extra_selectors: dict | None = None) -> DataFrame:
+    """Scanned pages with the digest of their text and their tokenised ``parts`` (NULL without markup)."""
     configure(pages.sparkSession)
     selectors = dict(OFFER_SELECTORS)
     selectors.update(extra_selectors or {})
-    return page_parts(scan_pages(pages), selectors, keep_html=keep_html).withColumn(
+    scanned = scan_pages(pages).withColumn("page_digest", F.sha2("html", 256))
+    return page_parts(scanned, selectors).withColumn(
         "has_html", F.col("parts").isNotNull()
     )
 
@@ -67,8 +68,8 @@ def page_type() -> Column:
     )
 
 
-def job_posting() -> Column:
-    """The first linked-data candidate typed as a job posting, as a variant."""
+def with_posting(parts: DataFrame) -> DataFrame:
+    """Add ``posting``: the first linked-data candidate typed as a job posting, as a variant."""
     docs = F.transform(F.col("parts.ld_scripts"), J.parse)
     candidates = F.transform(
         docs,
@@ -80,7 +81,7 @@ def job_posting() -> Column:
             J.is_object(v) & J.as_text(J.get(v, "@type")).isin(*POSTING_TYPES), F.lit(False)
         ),
     )
-    return F.get(postings, 0)
+    return J.computed_once(parts, F.get(postings, 0).alias("posting"))
 
 
 def ld_text(ld: Column, *keys: str) -> Column:
@@ -135,8 +136,8 @@ def location(ld: Column) -> dict[str, Column]:
 
 
 def web_offer_columns() -> list[Column]:
-    """The 28 web offer fields for an offer page, in stored order."""
-    ld = job_posting()
+    """The 28 web offer fields for an offer page with its ``posting``, in stored order."""
+    ld = F.col("posting")
     facts = fact_values()
     place = location(ld)
     contract_label = F.coalesce(facts["contrat"], ld_text(ld, "employmentType"))
@@ -194,8 +195,8 @@ def extract_meta(parts: DataFrame, meta_name: str = "description") -> DataFrame:
 
 
 def extract_job_posting(parts: DataFrame) -> DataFrame:
-    posting = F.coalesce(F.to_json(job_posting()), F.lit("{}"))
-    return parts.where("has_html").select(*PAGE_KEYS, posting.alias("job_posting"))
+    posting = F.coalesce(F.to_json("posting"), F.lit("{}"))
+    return with_posting(parts.where("has_html")).select(*PAGE_KEYS, posting.alias("job_posting"))
 
 
 def extract_offer_facts(parts: DataFrame) -> DataFrame:
@@ -208,8 +209,8 @@ def extract_salary_label(parts: DataFrame) -> DataFrame:
 
 
 def extract_location(parts: DataFrame) -> DataFrame:
-    place = location(job_posting())
-    return parts.where("has_html").select(*PAGE_KEYS, *[c.alias(n) for n, c in place.items()])
+    place = location(F.col("posting"))
+    return with_posting(parts.where("has_html")).select(*PAGE_KEYS, *[c.alias(n) for n, c in place.items()])
 
 
 def internal_references(parts: DataFrame) -> DataFrame:
@@ -219,22 +220,20 @@ def internal_references(parts: DataFrame) -> DataFrame:
 
 
 def posting_dates(parts: DataFrame) -> DataFrame:
-    posted = posting_date(J.as_text(J.get(job_posting(), "datePosted")))
-    return parts.where("has_html").select(*PAGE_KEYS, posted.alias("posted"))
+    posted = posting_date(J.as_text(J.get(F.col("posting"), "datePosted")))
+    return with_posting(parts.where("has_html")).select(*PAGE_KEYS, posted.alias("posted"))
 
 
 def extract_web_offers(parts: DataFrame) -> DataFrame:
     """The 28-column web offer of every row classified as an offer page."""
-    return parts.where(page_type() == "offer").select(*PAGE_KEYS, *web_offer_columns())
+    return with_posting(parts.where(page_type() == "offer")).select(*PAGE_KEYS, *web_offer_columns())
 
 
 def routed_pages(parts: DataFrame) -> DataFrame:
     """Every page row with its outcome and, for parsed rows, the web offer fields."""
-    typed = parts.select("*", page_type().alias("page_type"))
-    offer_cols = web_offer_columns()
-    with_offer = typed.select(
-        "*", F.when(F.col("page_type") == "offer", F.struct(*offer_cols)).alias("offer")
-    )
+    typed = J.computed_once(with_posting(parts), page_type().alias("page_type"))
+    offer = F.when(F.col("page_type") == "offer", F.struct(*web_offer_columns()))
+    with_offer = J.computed_once(typed, offer.alias("offer"))
     outcome = (
         F.when(F.col("parts").isNull(), F.lit("not_found"))
         .when(~F.col("parts.markup_ok"), F.lit("error"))

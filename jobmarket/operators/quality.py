@@ -8,36 +8,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _null_count(df: DataFrame, table: str, check: str, cond) -> DataFrame:
-    return df.agg(F.count_if(cond).cast("bigint").alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), "violations"
-    )
-
+def _key_checks(df: DataFrame, table: str, keys: list[str], required: tuple[str, ...] = ()) -> DataFrame:
+    """Rows with a NULL in the key, keys found on several rows, and NULLs in ``required`` columns.
 
-def _duplicate_keys(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
-    """Number of distinct non-NULL key values found on more than one row."""
-    not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    repeated = df.where(not_null).groupBy(*keys).count().where(F.col("count") > 1)
-    return repeated.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit("duplicate_key").alias("check_name"), "violations"
+    The table is read and grouped once; repeated keys are combined before the shuffle.
+    """
+    groups = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count_if(F.col(c).isNull()).alias(f"_{c}") for c in required]
     )
+    null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    counts = {
+        "null_key": F.sum(F.when(null_key, F.col("_n"))),
+        "duplicate_key": F.count_if(~null_key & (F.col("_n") > 1)),
+        **{f"null_{c}": F.sum(f"_{c}") for c in required},
+    }
+    zero = F.lit(0).cast("bigint")
+    rows = groups.agg(F.array(*[
+        F.struct(F.lit(name).alias("check_name"), F.coalesce(n.cast("bigint"), zero).alias("violations"))
+        for name, n in counts.items()
+    ]).alias("checks"))
+    return rows.select(F.lit(table).alias("table_name"), F.inline("checks"))
 
 
 def check_constraints(offres: DataFrame, referentiel: DataFrame, extraites: DataFrame) -> DataFrame:
     """Seven rows: NULL and duplicate keys of the three tables, NULL skill labels."""
-    checks = [
-        _null_count(offres, "offres", "null_key", F.col("id").isNull()),
-        _duplicate_keys(offres, "offres", ["id"]),
-        _null_count(referentiel, "competences_referentiel", "null_key", F.col("code_competence").isNull()),
-        _duplicate_keys(referentiel, "competences_referentiel", ["code_competence"]),
-        _null_count(referentiel, "competences_referentiel", "null_libelle", F.col("libelle").isNull()),
-        _null_count(
-            extraites, "competences_extraites", "null_key",
-            F.col("offre_id").isNull() | F.col("code_competence").isNull(),
-        ),
-        _duplicate_keys(extraites, "competences_extraites", ["offre_id", "code_competence"]),
-    ]
-    return reduce(DataFrame.unionByName, checks)
+    return reduce(DataFrame.unionByName, [
+        _key_checks(offres, "offres", ["id"]),
+        _key_checks(referentiel, "competences_referentiel", ["code_competence"], ("libelle",)),
+        _key_checks(extraites, "competences_extraites", ["offre_id", "code_competence"]),
+    ])
 
 
 def orphan_skills(extraites: DataFrame, offres: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobmarket.functions import json as J
 from jobmarket.functions.codes import territory_type
-from jobmarket.operators.validation import Field, field_columns
+from jobmarket.operators.validation import Field, checked_fields
 from jobmarket.schemas import RAW_STATS, names
 from jobmarket.session import configure
 from jobmarket.sources.landing import distinct_rows
@@ -81,14 +81,13 @@ def stat_records(responses: DataFrame, duration_months: int = DEFAULT_DURATION_M
 def checked_stats(records: DataFrame) -> DataFrame:
     """Each record typed into the twelve fields, with validity and reason."""
     configure(records.sparkSession)
-    rec = J.parse(F.col("record"))
-    values, reason = field_columns(rec, STAT_FIELDS)
-    typed = records.select(
+    requested = records.select(
         "batch_id",
         F.col("rome_query").alias("rome_query_in"),
         F.col("dept_query").alias("dept_query_in"),
-        "pos", *values, reason.alias("reason"),
+        "pos", J.parse(F.col("record")).alias("_rec"),
     )
+    typed = checked_fields(requested, "_rec", STAT_FIELDS)
     ok = F.col("reason").isNull()
     return typed.select(
         "batch_id", "rome_query_in", "dept_query_in", "pos",

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.functions import json as J
@@ -34,13 +34,6 @@ class Field:
     required: bool = False
 
 
-def _field_variant(rec: Column, f: Field) -> Column:
-    v = J.get(rec, f.key)
-    if f.alias:
-        v = F.when(v.isNotNull(), v).otherwise(J.get(rec, f.alias))
-    return v
-
-
 def _accepts(v: Column, t: Column, kind: str) -> Column:
     s = F.variant_get(v, "$", "string")
     if kind == "string":
@@ -98,31 +91,27 @@ def _value(v: Column, t: Column, kind: str) -> Column:
     raise ValueError(f"unknown field kind {kind}")
 
 
-def field_columns(rec: Column, fields: list[Field]) -> tuple[list[Column], Column]:
-    """Typed value columns for each field, plus a reason column (NULL when valid).
+def checked_fields(df: DataFrame, rec: str, fields: list[Field]) -> DataFrame:
+    """Add the typed value of each field and a ``reason`` (NULL when valid).
 
-    ``rec`` must be a variant column. A record that is not a JSON object is rejected.
+    ``rec`` names a variant column; a record that is not a JSON object is
+    rejected. The struct column ``given`` keeps each field as it was sent, so
+    that an absent key (SQL NULL) can be told from a JSON null.
     """
+    keys = [k for f in fields for k in (f.key, f.alias) if k]
+    read = J.computed_once(df, J.keys_of(F.col(rec), keys).alias("_read"))
+    given = J.computed_once(read, F.struct(*[
+        F.coalesce(*[F.col(f"_read.{k}") for k in (f.key, f.alias) if k]).alias(f.out) for f in fields
+    ]).alias("given"))
+    kinds = J.computed_once(given, F.struct(*[J.kind(F.col(f"given.{f.out}")).alias(f.out) for f in fields]).alias("_kinds"))
     values = []
-    failures = [F.when(~J.is_object(rec) | rec.isNull(), F.lit("not a JSON object"))]
+    failures = [F.when(F.col("_read").isNull(), F.lit("not a JSON object"))]
     for f in fields:
-        v = _field_variant(rec, f)
-        t = J.kind(v)
+        v, t = F.col(f"given.{f.out}"), F.col(f"_kinds.{f.out}")
         present = v.isNotNull() & (t != "VOID")
         if f.required:
-            failures.append(
-                F.when(~present, F.lit(f"{f.key}: missing or null"))
-                .when(~_accepts(v, t, f.kind), F.lit(f"{f.key}: expected {f.kind}"))
-            )
-        else:
-            failures.append(
-                F.when(present & ~_accepts(v, t, f.kind), F.lit(f"{f.key}: expected {f.kind}"))
-            )
+            failures.append(F.when(~present, F.lit(f"{f.key}: missing or null")))
+        failures.append(F.when(present & ~_accepts(v, t, f.kind), F.lit(f"{f.key}: expected {f.kind}")))
         values.append(_value(v, t, f.kind).alias(f.out))
     reason = F.nullif(F.concat_ws("; ", F.array_compact(F.array(*failures))), F.lit(""))
-    return values, reason
-
-
-def absent(rec: Column, f: Field) -> Column:
-    """Whether the field's key (and its alias) is absent from the record."""
-    return _field_variant(rec, f).isNull()
+    return J.computed_once(kinds, *values, reason.alias("reason")).drop("_read", "_kinds")

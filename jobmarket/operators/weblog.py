@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobmarket.functions import json as J
 from jobmarket.operators.upsert import latest_per_key, replace_by_key
 from jobmarket.schemas import WEB_OFFER_FIELDS, WEB_OFFRES, names
-from jobmarket.sources.jsonl import read_log_lines
+from jobmarket.sources.jsonl import parsed_lines
 
 FLAG_TRUE = ("true", "t", "1")
 FLAG_FALSE = ("false", "f", "0")
@@ -63,36 +63,30 @@ def offer_lines(offers: DataFrame, batch_id: Column) -> Column:
     return J.json_object(parts)
 
 
-def append_lines(lines: DataFrame, folder: str, mode: str = "append") -> None:
-    """Append (batch_id, line) rows to a JSON-lines log folder; earlier files stay.
+def append_lines(lines: DataFrame, folder: str) -> None:
+    """Append (batch_id, line) rows to a JSON-lines log folder; earlier files stay."""
+    lines.select("batch_id", "line").write.mode("append").partitionBy("batch_id").text(folder)
 
-    ``mode="overwrite"`` is for a folder owned by one micro-batch, so that a
-    replay of that micro-batch rewrites its lines instead of adding copies.
+
+def checked_lines(log: DataFrame) -> DataFrame:
+    """Every log line, typed, with a ``reason`` when it cannot be loaded.
+
+    The reason is ``unreadable``, the fields that fail their cast, or ``id``
+    where the table's key is missing.
     """
-    lines.select("batch_id", "line").write.mode(mode).partitionBy("batch_id").text(folder)
+    checked = checked_log_rows(parsed_lines(log))
+    reason = F.when(~F.col("readable"), F.lit("unreadable")).otherwise(
+        F.coalesce("reason", F.when(F.col("id").isNull(), F.lit("id")))
+    )
+    return checked.withColumn("reason", reason).drop("readable")
 
 
-def upsert_web_offers(stored: DataFrame, log: DataFrame, as_of: Column) -> tuple[DataFrame, DataFrame]:
-    """Replace stored web offers by id with the winning log line of each id.
+def upsert_web_offers(stored: DataFrame, checked: DataFrame, as_of: Column) -> DataFrame:
+    """Replace stored web offers by id with the winning line of each id of :func:`checked_lines`.
 
     The line with the highest ``batch_id`` wins, ties to the greatest line text.
-    Returns the new table and the rejected rows (unreadable lines are not rows).
     """
-    checked = checked_log_rows(read_log_lines(log))
-    rejected = checked.where(F.col("reason").isNotNull() | F.col("id").isNull()).withColumn(
-        "reason", F.coalesce("reason", F.lit("id"))
-    )
-    accepted = checked.where(F.col("reason").isNull() & F.col("id").isNotNull())
-    winners = latest_per_key(accepted.drop("reason"), "id", ["batch_id", "line"])
+    accepted = checked.where(F.col("reason").isNull()).drop("reason")
+    winners = latest_per_key(accepted, "id", ["batch_id", "line"])
     batch = winners.select(*names(WEB_OFFER_FIELDS), as_of.cast("timestamp_ntz").alias("inserted_at"))
-    table = replace_by_key(stored.select(*names(WEB_OFFRES)), batch, "id")
-    return table, rejected
-
-
-__all__ = [
-    "append_lines",
-    "cast_web_offers",
-    "checked_log_rows",
-    "offer_lines",
-    "upsert_web_offers",
-]
+    return replace_by_key(stored.select(*names(WEB_OFFRES)), batch, "id")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmarket.operators.layout import conform
@@ -15,18 +15,19 @@ from jobmarket.operators.offers import (
     checked_offers,
     filter_manufacturing,
     kept_pages,
+    normalize_offers,
     offer_elements,
 )
 from jobmarket.operators.upsert import latest_per_key, replace_by_key
 from jobmarket.schemas import OFFRES, names
-from jobmarket.storage import write_table
+from jobmarket.storage import write_counts, write_table
 
 
 @dataclass
 class OfferLoad:
     table: DataFrame  # the new stored offer table, read back from its new version
     rejected: DataFrame  # elements that failed validation, with their reason
-    counts: DataFrame  # one row: received, valid, stored
+    counts: DataFrame  # one row: table_name, received, valid, rejected, stored
     export: DataFrame | None  # the exported Parquet, read back
 
 
@@ -65,29 +66,51 @@ def load_api_offers(
     )
     table = write_table(upsert_offers(current, valid), f"{out_dir}/offres")
     export = write_table(table, export_dir) if export_dir else None
-    counts = staged.agg(
-        F.count(F.lit(1)).cast("bigint").alias("received"),
-        F.count_if("valid").cast("bigint").alias("valid"),
-    ).select("received", "valid", F.lit(table.count()).cast("bigint").alias("stored"))
+    counts = write_counts("offres", staged, F.col("valid"), table, f"{out_dir}/counts")
     return OfferLoad(table=table, rejected=rejected, counts=counts, export=export)
 
 
 def ingest_counts(responses: DataFrame) -> DataFrame:
     """Per delivery: pages kept, offers received, valid, rejected and distinct valid ids."""
-    pages = kept_pages(responses).groupBy("batch_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("pages")
+    elements = kept_pages(responses).select(
+        "batch_id", "sector", "range_start", F.posexplode_outer("_elements").alias("pos", "offer")
     )
-    checked = checked_offers(offer_elements(responses))
-    offers = checked.groupBy("batch_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("received"),
-        F.count_if("valid").cast("bigint").alias("valid"),
-        F.count_if(~F.col("valid")).cast("bigint").alias("rejected"),
-        F.countDistinct(F.when(F.col("valid"), F.col("id"))).cast("bigint").alias("distinct_valid_ids"),
+    checked = checked_offers(elements)
+    # A page without offers still gives one row, which has no position.
+    is_offer = F.col("pos").isNotNull()
+    counts = {
+        "pages": F.count_if(F.coalesce("pos", F.lit(0)) == 0),
+        "received": F.count_if(is_offer),
+        "valid": F.count_if(is_offer & F.col("valid")),
+        "rejected": F.count_if(is_offer & ~F.col("valid")),
+        "distinct_valid_ids": F.countDistinct(F.when(is_offer & F.col("valid"), F.col("id"))),
+    }
+    return checked.groupBy("batch_id").agg(*[c.cast("bigint").alias(n) for n, c in counts.items()])
+
+
+def offer_history(responses: DataFrame) -> DataFrame:
+    """Every version of each offer, with the deliveries it was seen in.
+
+    The last arrival of an id in a delivery counts. A version ends when another
+    stored column than the modification time or the source record changes;
+    content that comes back is a new version.
+    """
+    content = [c for c in NORMALIZED_COLUMNS if c not in ("id", "date_modification", "raw_data")]
+    seen = latest_per_key(
+        normalize_offers(offer_elements(responses)), ["id", "batch_id"], ["sector", "range_start", "pos"]
+    ).select("id", "batch_id", F.struct(*content).alias("content"))
+    by_delivery = Window.partitionBy("id").orderBy("batch_id")
+    changed = ~F.lag("content").over(by_delivery).eqNullSafe(F.col("content"))
+    versions = seen.withColumn("changed", changed.cast("int")).withColumn(
+        "version", F.sum("changed").over(by_delivery).cast("int")
+    )
+    spans = versions.groupBy("id", "version").agg(
+        F.min("batch_id").alias("first_batch_id"), F.max("batch_id").alias("last_batch_id"),
+        F.count(F.lit(1)).alias("n_deliveries"), F.any_value("content").alias("content"),
     )
-    zero = F.lit(0).cast("bigint")
-    return pages.join(offers, "batch_id", "left").select(
-        "batch_id", "pages",
-        *[F.coalesce(c, zero).alias(c) for c in ("received", "valid", "rejected", "distinct_valid_ids")],
+    later = F.lead("version").over(Window.partitionBy("id").orderBy("version"))
+    return spans.withColumn("is_current", later.isNull()).select(
+        "id", "version", "first_batch_id", "last_batch_id", "n_deliveries", "is_current", "content.*"
     )
 
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from jobmarket.operators.layout import conform
 from jobmarket.operators.stats import checked_stats, replace_requests, stage_stats, stat_records
 from jobmarket.schemas import RAW_STATS
-from jobmarket.storage import write_table
+from jobmarket.storage import write_counts, write_table
 
 STAGED_VIEW = "stg_stat_acces_emploi"
 
@@ -19,6 +20,7 @@ class StatsLoad:
     table: DataFrame
     rejected: DataFrame
     staged: DataFrame
+    counts: DataFrame  # one row: table_name, received, valid, rejected, stored
 
 
 def load_stats(
@@ -41,4 +43,5 @@ def load_stats(
     table = write_table(new, f"{out_dir}/raw_stat_acces_emploi")
     staged = stage_stats(table, as_of, backfill_keys)
     staged.createOrReplaceTempView(STAGED_VIEW)
-    return StatsLoad(table=table, rejected=rejected, staged=staged)
+    counts = write_counts("raw_stat_acces_emploi", checked, F.col("valid"), table, f"{out_dir}/counts")
+    return StatsLoad(table=table, rejected=rejected, staged=staged, counts=counts)

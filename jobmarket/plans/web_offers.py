@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from jobmarket.operators.layout import conform
 from jobmarket.operators.pages import page_outcome_counts, read_pages, routed_pages
 from jobmarket.operators.upsert import latest_per_key, replace_by_key
-from jobmarket.operators.weblog import append_lines, offer_lines, upsert_web_offers
-from jobmarket.schemas import WEB_OFFER_FIELDS, WEB_OFFRES, names
+from jobmarket.operators.weblog import append_lines, checked_lines, offer_lines, upsert_web_offers
+from jobmarket.schemas import WEB_OFFRES
 from jobmarket.sources.jsonl import log_frame
-from jobmarket.storage import write_table
+from jobmarket.storage import write_counts, write_table
 
 
 @dataclass
@@ -21,8 +21,9 @@ class WebLoad:
     table: DataFrame | None  # new stored web offers
     lines: DataFrame | None  # log lines appended by this run
     outcomes: DataFrame | None  # page outcome counts per delivery
-    rejected: DataFrame | None = None  # log rows that failed typing
+    rejected: DataFrame | None = None  # log lines left out: batch_id, line, reason
     export: DataFrame | None = None
+    counts: DataFrame | None = None  # one row: table_name, received, valid, rejected, stored
 
 
 def in_range(pages: DataFrame, page_range: tuple[int, int] | None) -> DataFrame:
@@ -33,13 +34,29 @@ def in_range(pages: DataFrame, page_range: tuple[int, int] | None) -> DataFrame:
     return pages.where(F.col("page_id").between(lo, hi))
 
 
-def parsed_offers(pages: DataFrame, keep_html: bool = False) -> DataFrame:
-    """Routed page rows with outcome, status and the web offer fields."""
-    routed = routed_pages(read_pages(pages, keep_html=keep_html))
-    cols = ["batch_id", "page_id", "status", "fetched_at", "outcome"]
-    if keep_html:
-        cols.append("html")
-    return routed.select(*cols, "offer")
+def parsed_offers(pages: DataFrame) -> DataFrame:
+    """Routed page rows with outcome, status, the digest of the page text and the web offer fields."""
+    return routed_pages(read_pages(pages)).select(
+        "batch_id", "page_id", "status", "fetched_at", "outcome", "page_digest", "offer"
+    )
+
+
+def winning_offers(routed: DataFrame, pages: DataFrame) -> DataFrame:
+    """The offer each page id keeps: highest batch_id, latest fetched_at, then greatest page text.
+
+    Page text is read again only for parsed rows that tie on both and differ in it.
+    """
+    arrival = ["page_id", "batch_id", "fetched_at"]
+    parsed = routed.where(F.col("outcome") == "parsed").select(*arrival, "page_digest", "offer")
+    ties = parsed.groupBy(*arrival).agg(F.collect_set("page_digest").alias("digests")).where(F.size("digests") > 1)
+    texts = pages.select(*arrival, "html").join(ties, arrival).where(
+        F.array_contains("digests", F.sha2("html", 256))
+    )
+    greatest = texts.groupBy(*arrival).agg(F.sha2(F.max("html"), 256).alias("greatest"))
+    ranked = parsed.join(greatest, arrival, "left").withColumn(
+        "is_greatest", F.coalesce(F.col("page_digest") == F.col("greatest"), F.lit(False))
+    ).drop("greatest")
+    return latest_per_key(ranked, "page_id", ["batch_id", "fetched_at", "is_greatest"]).select("offer.*")
 
 
 def log_lines(routed: DataFrame) -> DataFrame:
@@ -72,7 +89,6 @@ def load_web_offers(
     page_range: tuple[int, int] | None = None,
     resume: bool = False,
     export_dir: str | None = None,
-    log_mode: str = "append",
 ) -> WebLoad:
     """Crawled pages to the offer log and the stored web offer table.
 
@@ -82,22 +98,18 @@ def load_web_offers(
     the log only receives lines of page rows it does not hold yet.
     """
     spark = pages.sparkSession
-    routed_path = f"{out_dir}/routed"
-    parsed_offers(in_range(pages, page_range), keep_html=True).write.mode("overwrite").parquet(routed_path)
-    routed = spark.read.parquet(routed_path)
+    pages = in_range(pages, page_range)
+    routed = write_table(parsed_offers(pages), f"{out_dir}/routed")
     lines = log_lines(routed)
     if resume:
         lines = new_lines(lines, log_dir)
-    append_lines(lines, log_dir, log_mode)
-    parsed = routed.where(F.col("outcome") == "parsed").select(
-        "batch_id", "fetched_at", "html", "offer.*"
-    )
-    winners = latest_per_key(parsed, "id", ["batch_id", "fetched_at", "html"])
-    batch = winners.select(*names(WEB_OFFER_FIELDS), as_of.cast("timestamp_ntz").alias("inserted_at"))
+    append_lines(lines, log_dir)
+    batch = winning_offers(routed, pages).withColumn("inserted_at", as_of.cast("timestamp_ntz"))
     table = write_table(replace_by_key(conform(stored, WEB_OFFRES, spark), batch, "id"), f"{out_dir}/web_offres")
     export = write_table(table.drop("inserted_at"), export_dir, "zstd") if export_dir else None
-    outcomes = page_outcome_counts(routed)
-    return WebLoad(table=table, lines=lines, outcomes=outcomes, export=export)
+    outcomes = write_table(page_outcome_counts(routed), f"{out_dir}/outcomes")
+    counts = write_counts("web_offres", routed, F.col("outcome") == "parsed", table, f"{out_dir}/counts")
+    return WebLoad(table=table, lines=lines, outcomes=outcomes, export=export, counts=counts)
 
 
 def log_web_offers(pages: DataFrame, log_dir: str) -> DataFrame:
@@ -112,7 +124,11 @@ def load_logged_offers(
 ) -> WebLoad:
     """Second half alone: the whole log, typed, replaces stored web offers by id."""
     spark = log.sparkSession
-    table, rejected = upsert_web_offers(conform(stored, WEB_OFFRES, spark), log, as_of)
-    written = write_table(table, f"{out_dir}/web_offres")
-    export = write_table(written.drop("inserted_at"), export_dir, "zstd") if export_dir else None
-    return WebLoad(table=written, lines=None, outcomes=None, rejected=rejected, export=export)
+    checked = write_table(checked_lines(log), f"{out_dir}/lines")
+    rejected = write_table(
+        checked.where(F.col("reason").isNotNull()).select("batch_id", "line", "reason"), f"{out_dir}/rejected"
+    )
+    table = write_table(upsert_web_offers(conform(stored, WEB_OFFRES, spark), checked, as_of), f"{out_dir}/web_offres")
+    export = write_table(table.drop("inserted_at"), export_dir, "zstd") if export_dir else None
+    counts = write_counts("web_offres", checked, F.col("reason").isNull(), table, f"{out_dir}/counts")
+    return WebLoad(table=table, lines=None, outcomes=None, rejected=rejected, export=export, counts=counts)

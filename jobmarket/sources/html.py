@@ -278,22 +278,21 @@ def page_parts(
     pages: DataFrame,
     selectors: dict[str, tuple[str, str | None]],
     html_col: str = "html",
-    keep_html: bool = False,
 ) -> DataFrame:
     """Add a ``parts`` struct column read from each page's markup.
 
-    ``html`` is dropped unless ``keep_html`` is set.
+    ``html`` is dropped.
     ``selectors`` maps an output name to (selector, attribute or None). Rows with
     NULL markup get a NULL ``parts``. Input with fewer partitions than the
     cluster has cores is spread first; larger inputs keep their partitioning.
     """
     compiled = {name: (compile_selector(sel), attr) for name, (sel, attr) in selectors.items()}
-    keep = [c for c in pages.columns if c != html_col or keep_html]
+    keep = [c for c in pages.columns if c != html_col]
     spark = pages.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() < cores:
         pages = pages.repartition(cores)
-    source_cols = keep if html_col in keep else keep + [html_col]
+    source_cols = keep + [html_col]
     in_schema = pages.select(*source_cols).schema
     out_schema = ", ".join(
         [f"`{f.name}` {f.dataType.simpleString()}" for f in in_schema.fields if f.name in keep]

@@ -13,24 +13,23 @@ from jobmarket.session import configure
 LOG_FIELDS = names(WEB_OFFER_FIELDS)
 
 
-def _parsed_lines(log: DataFrame) -> DataFrame:
+def parsed_lines(log: DataFrame) -> DataFrame:
+    """Every line with the 28 fields as text and whether it is ``readable``.
+
+    A line is readable when, without surrounding whitespace, it is exactly one
+    JSON object. Strings give their text, other values their JSON text. The
+    fields of an unreadable line are NULL.
+    """
     configure(log.sparkSession)
-    doc = J.parse(strip_space(F.col("line")))
-    return log.select("batch_id", "line", doc.alias("_doc")).select(
-        "batch_id", "line", "_doc",
-        F.coalesce(J.is_object(F.col("_doc")), F.lit(False)).alias("_readable"),
-    )
+    lines = log.select("batch_id", "line")
+    docs = J.computed_once(lines, J.keys_of(J.parse(strip_space(F.col("line"))), LOG_FIELDS).alias("_doc"))
+    fields = [J.as_text_or_json(F.col(f"_doc.{f}")).alias(f) for f in LOG_FIELDS]
+    return J.computed_once(docs, *fields, F.col("_doc").isNotNull().alias("readable")).drop("_doc")
 
 
 def read_log_lines(log: DataFrame) -> DataFrame:
-    """Readable lines with the 28 fields as text, keeping the source ``line``.
-
-    A line is readable when, without surrounding whitespace, it is exactly one
-    JSON object. Strings give their text, other values their JSON text.
-    """
-    parsed = _parsed_lines(log).where("_readable")
-    fields = [J.as_text_or_json(J.get(F.col("_doc"), f)).alias(f) for f in LOG_FIELDS]
-    return parsed.select("batch_id", *fields, "line")
+    """Readable lines with the 28 fields as text, keeping the source ``line``."""
+    return parsed_lines(log).where("readable").select("batch_id", *LOG_FIELDS, "line")
 
 
 def read_jsonl(log: DataFrame) -> DataFrame:
@@ -38,13 +37,9 @@ def read_jsonl(log: DataFrame) -> DataFrame:
     return read_log_lines(log).drop("line")
 
 
-def dropped_lines(log: DataFrame) -> DataFrame:
-    """Count of unreadable lines per batch_id."""
-    return (
-        _parsed_lines(log)
-        .groupBy("batch_id")
-        .agg(F.count_if(~F.col("_readable")).cast("bigint").alias("dropped"))
-    )
+def dropped_lines(parsed: DataFrame) -> DataFrame:
+    """Count of unreadable lines per batch_id, from the lines of :func:`parsed_lines`."""
+    return parsed.groupBy("batch_id").agg(F.count_if(~F.col("readable")).cast("bigint").alias("dropped"))
 
 
 def log_frame(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,8 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -44,3 +45,22 @@ def write_table(df: DataFrame, path: str, compression: str | None = None) -> Dat
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table in a folder, or None when the folder does not exist yet."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return None
+
+
+def write_counts(name: str, received: DataFrame, valid: Column, table: DataFrame, path: str) -> DataFrame:
+    """Write and return the one-row report of a load: rows received, valid, rejected and stored."""
+    counts = received.agg(F.count(F.lit(1)).alias("received"), F.count_if(valid).alias("valid"))
+    return write_table(counts.select(
+        F.lit(name).alias("table_name"), "received", "valid",
+        (F.col("received") - F.col("valid")).alias("rejected"), F.lit(table.count()).cast("bigint").alias("stored"),
+    ), path)

@@ -1,45 +1,45 @@
-"""Streaming versions of the three loads.
-
-Each landing folder receives one set of files per delivery. A stream over it
-(``trigger(availableNow=True)``, with a checkpoint) hands each micro-batch of
-newly landed files to the same load the batch job runs, against the table
-version the previous micro-batch committed. The checkpoint makes a restart
-resume after the last finished micro-batch, and the version commit log makes a
-replayed micro-batch give the same table.
+"""Incremental versions of the three loads.
+
+A stream over the landing folder (``trigger(availableNow=True)``, with a
+checkpoint) notes which files are new. When it has caught up, all new
+deliveries are loaded at once by the same function as in a batch load, against
+the table that the last finished run committed. The result therefore does not
+depend on how files were dealt over micro-batches, and the stored table is
+written once per run. Deliveries have to land whole between two runs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmarket.operators.layout import conform
-from jobmarket.operators.offers import checked_offers, filter_manufacturing, offer_elements
-from jobmarket.operators.stats import checked_stats, replace_requests, stat_records
-from jobmarket.plans.api_offers import upsert_offers
+from jobmarket.plans.api_offers import load_api_offers
+from jobmarket.plans.stats import load_stats
 from jobmarket.plans.web_offers import load_web_offers
-from jobmarket.schemas import (
-    OFFER_PAGES,
-    OFFER_RESPONSES,
-    OFFRES,
-    RAW_STATS,
-    STAT_RESPONSES,
-    WEB_OFFRES,
-    ddl,
-)
+from jobmarket.schemas import OFFER_PAGES, OFFER_RESPONSES, OFFRES, RAW_STATS, STAT_RESPONSES, WEB_OFFRES, ddl
 from jobmarket.session import configure
-from jobmarket.streaming.versions import TableVersions
+from jobmarket.storage import read_if_present
+from jobmarket.streaming.runs import CommittedRuns
 
 
-def _run(spark: SparkSession, landing: str, schema: str, state: str, handle, max_files: int | None) -> None:
+def _note_new_files(spark: SparkSession, landing: str, schema: str, state: str, max_files: int | None) -> None:
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
+
+    def note(files: DataFrame, epoch: int) -> None:
+        # A repeated micro-batch notes its files again; readers take them once.
+        files.distinct().withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode("append").parquet(f"{state}/landed")
+
     query = (
         reader.parquet(landing)
-        .writeStream.foreachBatch(handle)
+        .select(F.col("_metadata.file_path").alias("file"))
+        .writeStream.foreachBatch(note)
         .option("checkpointLocation", f"{state}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -47,67 +47,77 @@ def _run(spark: SparkSession, landing: str, schema: str, state: str, handle, max
     query.awaitTermination()
 
 
+def _load_new(
+    spark: SparkSession,
+    landing: str,
+    layout: list[tuple[str, str]],
+    stored: DataFrame,
+    state: str,
+    name: str,
+    load: Callable[[DataFrame, DataFrame, str], object],
+    max_files: int | None,
+) -> DataFrame:
+    """Load all files noted since the last commit; ``load`` writes table ``name`` into the run's folder."""
+    _note_new_files(spark, landing, ddl(layout), state, max_files)
+    runs = CommittedRuns(spark, f"{state}/runs")
+    epoch, folder = runs.last()
+    current = spark.read.parquet(f"{folder}/{name}") if folder else stored
+    landed = read_if_present(spark, f"{state}/landed")
+    if landed is None:
+        return current
+    new = landed.where(F.col("epoch") > epoch).groupBy("file").agg(F.max("epoch").alias("epoch")).collect()
+    if not new:
+        return current
+    rows = spark.read.schema(ddl(layout)).option("basePath", landing).parquet(*[unquote(r.file) for r in new])
+    folder = runs.new_folder()
+    load(rows, current, folder)
+    runs.commit(max(r.epoch for r in new), folder)
+    return spark.read.parquet(f"{folder}/{name}")
+
+
+def _now() -> Column:
+    return F.lit(datetime.now(timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
+
+
 def stream_api_offers(
     spark: SparkSession, landing: str, stored: DataFrame | None, state: str, max_files: int | None = None
 ) -> DataFrame:
-    """Load newly landed offer-search deliveries into the stored offer table.
+    """Load newly landed offer-search deliveries; returns the offer table after them.
 
-    Each micro-batch is loaded as the batch load does (manufacturing runs,
-    validation, last arrival per id, whole-row replace). Loaded offers are also
-    kept in an append-only record under ``<state>/loaded``. Returns the table
-    as of the last committed micro-batch.
+    The folder of each run also keeps its loaded and rejected offers and its counts.
     """
     configure(spark)
-    versions = TableVersions(spark, f"{state}/offres", conform(stored, OFFRES, spark))
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        checked = checked_offers(offer_elements(filter_manufacturing(batch)))
-        valid = checked.where("valid").drop("offer", "_created_text")
-        valid.write.mode("overwrite").parquet(f"{state}/loaded/epoch={epoch}")
-        loaded = spark.read.parquet(f"{state}/loaded/epoch={epoch}")
-        versions.commit(epoch, upsert_offers(versions.current(before=epoch), loaded))
-
-    _run(spark, landing, ddl(OFFER_RESPONSES), state, handle, max_files)
-    return versions.current()
+    return _load_new(
+        spark, landing, OFFER_RESPONSES, conform(stored, OFFRES, spark), state, "offres", load_api_offers, max_files
+    )
 
 
 def stream_offer_pages(
     spark: SparkSession, landing: str, stored: DataFrame | None, state: str, max_files: int | None = None
 ) -> DataFrame:
-    """Load newly crawled pages: log parsed offers, replace stored web offers by id.
+    """Load newly crawled pages; returns the web offer table after them.
 
-    ``inserted_at`` is the time the micro-batch ran. Log lines of a micro-batch
-    go to their own ``epoch=`` folder of ``<state>/log``, so a replay rewrites
-    them instead of adding copies.
+    ``inserted_at`` is the time of the run. Its log lines are in ``log`` in the run's folder.
     """
     configure(spark)
-    versions = TableVersions(spark, f"{state}/web_offres", conform(stored, WEB_OFFRES, spark))
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        current = versions.current(before=epoch)
-        as_of = F.lit(datetime.now(timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
-        load = load_web_offers(
-            batch, current, as_of, f"{state}/work/{epoch:012d}",
-            log_dir=f"{state}/log/epoch={epoch}", log_mode="overwrite",
-        )
-        versions.commit(epoch, load.table)
+    def load(rows: DataFrame, current: DataFrame, folder: str) -> None:
+        load_web_offers(rows, current, _now(), folder, log_dir=f"{folder}/log")
 
-    _run(spark, landing, ddl(OFFER_PAGES), state, handle, max_files)
-    return versions.current()
+    return _load_new(
+        spark, landing, OFFER_PAGES, conform(stored, WEB_OFFRES, spark), state, "web_offres", load, max_files
+    )
 
 
 def stream_stat_responses(
     spark: SparkSession, landing: str, stored: DataFrame | None, state: str, max_files: int | None = None
 ) -> DataFrame:
-    """Load newly landed statistics deliveries into the stored statistics table."""
+    """Load newly landed statistics deliveries; returns the statistics table after them."""
     configure(spark)
-    versions = TableVersions(spark, f"{state}/raw_stat_acces_emploi", conform(stored, RAW_STATS, spark))
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        checked = checked_stats(stat_records(batch))
-        checked.write.mode("overwrite").parquet(f"{state}/records/epoch={epoch}")
-        valid = spark.read.parquet(f"{state}/records/epoch={epoch}").where("valid")
-        versions.commit(epoch, replace_requests(versions.current(before=epoch), valid))
+    def load(rows: DataFrame, current: DataFrame, folder: str) -> None:
+        load_stats(rows, current, _now(), folder)
 
-    _run(spark, landing, ddl(STAT_RESPONSES), state, handle, max_files)
-    return versions.current()
+    return _load_new(
+        spark, landing, STAT_RESPONSES, conform(stored, RAW_STATS, spark), state, "raw_stat_acces_emploi", load, max_files
+    )

@@ -1,0 +1,38 @@
+"""Finished runs of an incremental load: each writes into a folder of its own, then commits it."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from jobmarket.storage import read_if_present
+
+
+class CommittedRuns:
+    """A log of (epoch, folder) under ``root``: the last micro-batch a run covered and what it wrote.
+
+    A run that stops before its commit leaves a folder nobody reads; the next
+    run covers the same input again. Nothing is ever overwritten.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def commits(self) -> DataFrame | None:
+        return read_if_present(self.spark, f"{self.root}/commits")
+
+    def last(self) -> tuple[int, str | None]:
+        """The last commit, or (-1, None) before the first."""
+        commits = self.commits()
+        row = commits.agg(F.max(F.struct("epoch", "folder"))).first()[0] if commits is not None else None
+        return (row.epoch, row.folder) if row else (-1, None)
+
+    def new_folder(self) -> str:
+        return f"{self.root}/{uuid.uuid4().hex}"
+
+    def commit(self, epoch: int, folder: str) -> None:
+        row = self.spark.createDataFrame([(epoch, folder)], "epoch bigint, folder string")
+        row.write.mode("append").parquet(f"{self.root}/commits")

@@ -1,6 +1,6 @@
 """Enrichment jobs on small tables made up for the tests, with results written by hand."""
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from jobmarket import enrich
 from jobmarket.schemas import OFFER_PAGES, ddl
@@ -60,15 +60,34 @@ def test_pending_inputs_brute_force(spark):
     assert got == [9, 12]
 
 
-def test_only_offers_of_both_sources_collapse(spark):
-    ddl_ = "id string, source string, titre string, nom_acheteur string, code_departement string"
+OFFER = "id string, source string, titre string, nom_acheteur string, code_departement string, date_publication date"
+
+
+def test_only_vacancies_of_both_sources_collapse(spark):
+    day = date(2026, 8, 10)
     api = spark.createDataFrame(
-        [("1", "api", "Technicien niveau 2", "ACME", "38"), ("2", "api", "Technicien niveau 2", "ACME", "38"),
-         ("3", "api", "Technicien niveau 3", "ACME", "38"), ("4", "api", None, "ACME", "38")], ddl_)
+        [("1", "api", "Technicien niveau 2", "ACME", "971", day), ("2", "api", "Technicien niveau 2", "ACME", "971", day),
+         ("3", "api", "Technicien niveau 3", "ACME", "971", day), ("4", "api", None, "ACME", "38", day)], OFFER)
     web = spark.createDataFrame(
-        [("8", "web", "technicien, niveau 2", "Acme", "38"), ("9", "web", "Soudeur", "ACME", "38"), ("10", "web", None, "ACME", "38")], ddl_)
-    got = {r.offer_key: (r.n_api, r.n_web) for r in enrich.dedupe_offer_sources(api, web).collect()}
-    assert got == {"api:1": (1, 1), "api:2": (1, 0), "api:3": (1, 0), "api:4": (1, 0), "web:9": (0, 1), "web:10": (0, 1)}
+        [("7", "web", "Technicien niveau 2", "ACME", "97", date(2026, 8, 9)), ("8", "web", "technicien, niveau 2", "Acme", "97", day),
+         ("81", "web", "Technicien niveau 2", "ACME", "97", date(2026, 8, 17)), ("9", "web", "Technicien niveau 2", "ACME", "97", date(2026, 8, 18)),
+         ("10", "web", None, "ACME", "38", day), ("11", "web", "Technicien niveau 3", "ACME", "97", None)], OFFER)
+    got = {(r.id_api, r.id_web) for r in enrich.dedupe_offer_sources(api, web).collect()}
+    assert got == {("1", "8"), ("2", None), ("3", None), ("4", None), (None, "7"), (None, "9"), (None, "10"), (None, "11")}
+
+
+def test_companies_are_named_only_when_certain(spark):
+    register = spark.createDataFrame(
+        [(1, "TOLERIE ALPHA SAS", "38", "25A"), (2, "BETA SARL", "38", "25B"), (3, "Beta SA", "69", None),
+         (4, "GAMMA", "38", None), (5, "Gamma SA", "38", "25C"), (6, "SAS", None, None), (7, "Gamma", "01", "25D")],
+        "siren bigint, denomination string, code_departement string, code_naf string")
+    offers = spark.createDataFrame(
+        [("a", "Tôlerie Alpha", None, None), ("b", "Beta", "69", "own"), ("c", "Beta", "75", None), ("d", "Gamma", "38", None),
+         ("e", "sas", None, None), ("f", None, "38", None), ("g", "***", "38", None), ("h", "GAMMA SARL", "01", None)],
+        "id string, nom_acheteur string, code_departement string, code_naf string")
+    got = {r.id: (r.siren, r.code_naf) for r in enrich.add_companies(offers, register).collect()}
+    assert got == {"a": (1, "25A"), "b": (3, "own"), "c": (None, None), "d": (None, None), "e": (6, None),
+                   "f": (None, None), "g": (None, None), "h": (7, "25D")}
 
 
 def test_repeated_statistics_do_not_change_the_tension(spark):

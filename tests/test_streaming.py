@@ -2,12 +2,14 @@
 
 import json
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from jobmarket.operators.stats import checked_stats, replace_requests, stat_records
-from jobmarket.plans.api_offers import upsert_offers
+from jobmarket.plans.api_offers import offer_history, upsert_offers
 from jobmarket.operators.offers import checked_offers, filter_manufacturing, offer_elements
+from jobmarket.schemas import OFFER_RESPONSES, ddl
 from jobmarket.streaming import loads
 
 
@@ -53,3 +55,29 @@ def test_stat_stream_equals_batch(spark, sf001):
     )
     batch = replace_requests(stored, checked_stats(stat_records(responses)).where("valid"))
     assert as_set(streamed) == as_set(batch)
+
+
+def test_result_does_not_depend_on_the_trigger_size(spark):
+    # Made-up deliveries: the second page comes after the end of its run and must not be loaded.
+    def page(delivery, start, *ids):
+        offers = [{"id": i, "intitule": f"{i} of {delivery}"} for i in ids]
+        return (delivery, "25", start, 200, json.dumps({"resultats": offers}), datetime(2026, 8, 1))
+
+    base = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    for pages in ([page(1, 0, "a", "b"), page(1, 150, "late")], [page(2, 0, "b")]):
+        for row in pages:
+            spark.createDataFrame([row], ddl(OFFER_RESPONSES)).coalesce(1).write.mode("append").parquet(f"{base}/landing")
+        table = loads.stream_api_offers(spark, f"{base}/landing", None, f"{base}/state", max_files=1)
+    assert {(r.id, r.titre) for r in table.collect()} == {("a", "a of 1"), ("b", "b of 2")}
+    runs = spark.read.parquet(f"{base}/state/runs/commits").orderBy("epoch").collect()
+    assert [spark.read.parquet(f"{r.folder}/counts").first().received for r in runs] == [2, 1]
+
+
+def test_versions_of_an_offer(spark):
+    # Made-up deliveries of one offer whose title changes and comes back.
+    titles = {1: "A", 2: "A", 4: "B", 5: "A"}
+    rows = [(d, "25", 0, 200, json.dumps({"resultats": [{"id": "x", "intitule": t, "extra": d}]}), datetime(2026, 8, 1))
+            for d, t in titles.items()]
+    got = offer_history(spark.createDataFrame(rows, ddl(OFFER_RESPONSES))).orderBy("version").collect()
+    assert [(r.version, r.first_batch_id, r.last_batch_id, r.n_deliveries, r.is_current, r.titre) for r in got] == [
+        (1, 1, 2, 2, False, "A"), (2, 4, 4, 1, False, "B"), (3, 5, 5, 1, True, "A")]

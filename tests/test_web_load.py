@@ -24,7 +24,7 @@ def test_load_range_resume_and_winners(spark):
         (1, 5, 200, offer_page("first"), T0), (2, 5, 200, offer_page("second"), T0),
         (2, 5, 200, offer_page("later fetch"), T1), (3, 5, 404, None, T1),
         (1, 6, 200, offer_page("six"), T0), (1, 9, 200, offer_page("out of range"), T0),
-        (1, 6, 200, offer_page("six"), T0),
+        (1, 6, 200, offer_page("six"), T0), (2, 5, 200, offer_page("earlier in the alphabet"), T1),
     ]
     crawled = spark.createDataFrame(rows, ddl(OFFER_PAGES))
     out = run_dir(spark, "test_web_load")
@@ -32,11 +32,13 @@ def test_load_range_resume_and_winners(spark):
     load = web_offers.load_web_offers(crawled, None, stamp, f"{out}/a", f"{out}/log", page_range=(5, 6))
     got = {r.id: (r.titre, r.inserted_at) for r in load.table.collect()}
     assert got == {"5": ("later fetch", STAMP), "6": ("six", STAMP)}
-    assert log_frame(spark, f"{out}/log").count() == 5
+    assert log_frame(spark, f"{out}/log").count() == 6
+    report = load.counts.first()
+    assert (report.received, report.valid, report.rejected, report.stored) == (7, 6, 1, 2)
     again = web_offers.load_web_offers(
         crawled, load.table, stamp, f"{out}/b", f"{out}/log", page_range=(5, 6), resume=True
     )
-    assert log_frame(spark, f"{out}/log").count() == 5
+    assert log_frame(spark, f"{out}/log").count() == 6
     assert sorted(map(tuple, again.table.collect())) == sorted(map(tuple, load.table.collect()))
 
 

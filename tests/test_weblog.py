@@ -34,7 +34,7 @@ def test_read_tolerates_bad_lines(spark):
     assert sorted(got) == ["1", "4", "6"]
     assert got["1"].nombre_postes == "2" and json.loads(got["1"].raw_data) == {"a": 1}
     assert got["6"].titre == "é"
-    dropped = {r.batch_id: r.dropped for r in jsonl.dropped_lines(log(spark, rows)).collect()}
+    dropped = {r.batch_id: r.dropped for r in jsonl.dropped_lines(jsonl.parsed_lines(log(spark, rows))).collect()}
     assert dropped == {1: 6, 2: 0}
 
 
@@ -93,9 +93,11 @@ def test_log_replaces_by_id(spark):
         (1, line(id="1", titre="first")), (3, line(id="1", titre="third")), (2, line(id="1", titre="second")),
         (3, line(id="9", titre="new")), (3, line(id="9", titre="new")), (4, line(id="2", nombre_postes="x")),
     ]
-    table, rejected = weblog.upsert_web_offers(stored_rows(spark), log(spark, rows), F.lit(STAMP))
+    checked = weblog.checked_lines(log(spark, rows + [(5, '{"id": "2"'), (5, line(titre="no key"))]))
+    table = weblog.upsert_web_offers(stored_rows(spark), checked, F.lit(STAMP))
     got = {r.id: r for r in table.collect()}
     assert sorted(got) == ["1", "2", "9"]
     assert got["1"].titre == "third" and got["1"].inserted_at == STAMP and got["1"].nombre_postes is None
     assert got["2"].raw_data == "not json"
-    assert rejected.count() == 1
+    reasons = sorted(r.reason for r in checked.where("reason is not null").collect())
+    assert reasons == ["id", "nombre_postes", "unreadable"]
