@@ -22,7 +22,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from jobmarket.llm.tasks import annotate, ship
+from jobmarket.llm.tasks import KNOWN_WORDS, annotate, ship
 
 ship(__name__)
 
@@ -54,9 +54,6 @@ LATER = regex.compile(
     ) + "]"
 )
 
-# Words whose ids a task remembers before it starts afresh.
-CACHE_WORDS = 1_000_000
-
 
 @dataclass
 class Vocabulary:
@@ -177,7 +174,7 @@ class Encoder:
         """Packed ids of each text."""
         split = [self.pieces(t) for t in texts]
         new = set().union(*split) - self.known.keys()
-        if len(self.known) + len(new) > CACHE_WORDS:
+        if len(self.known) + len(new) > KNOWN_WORDS:
             self.known = {}
             new = set().union(*split)
         if new - self.special_ids.keys():

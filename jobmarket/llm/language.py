@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmarket.llm.tasks import annotate, column, labelled_sample, ship, slices
+from jobmarket.llm.tasks import KNOWN_WORDS, annotate, column, labelled_sample, ship, slices
 
 ship(__name__)
 
@@ -96,7 +96,7 @@ class Reader:
 
     def likelihoods(self, split: list[list[bytes]]) -> np.ndarray:
         """Likelihood of every word in each language, relative to its best language."""
-        if len(self.known) > 1_000_000:
+        if len(self.known) > KNOWN_WORDS:
             self.known, self.table = {}, self.table[:0]
         new = list(set().union(*split) - self.known.keys())
         if new:

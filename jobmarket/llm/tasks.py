@@ -2,7 +2,7 @@
 
 ``annotate`` streams a DataFrame through a function that computes new columns
 from one text column. The rows keep their partitioning, a task holds one slice
-of a few megabytes at a time, and nothing is kept between tasks, so a lost
+of about a megabyte at a time, and nothing is kept between tasks, so a lost
 executor only repeats its own partitions.
 """
 
@@ -20,7 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+# Words a task remembers results of before it starts afresh, some tens of megabytes.
+KNOWN_WORDS = 250_000
 
 
 def ship(module: str) -> None:
@@ -32,7 +34,7 @@ ship(__name__)
 
 
 class WordHashes(dict):
-    """64-bit hashes of words, remembered while a task runs (about a million words at most)."""
+    """64-bit hashes of words, remembered while a task runs (about ``KNOWN_WORDS`` at most)."""
 
     def __missing__(self, word: bytes) -> int:
         value = self[word] = xxhash.xxh3_64_intdigest(word)
@@ -40,7 +42,7 @@ class WordHashes(dict):
 
     def of(self, split: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all words of a slice in one array, and the number of words of each text."""
-        if len(self) > 1_000_000:
+        if len(self) > KNOWN_WORDS:
             self.clear()
         counts = np.fromiter(map(len, split), np.int64, len(split))
         words = (h for text in split for h in map(self.__getitem__, text))
@@ -107,21 +109,27 @@ def annotate(
     kept = [
         c for c in without(df, added.names) if keep is None or c.lower() in {k.lower() for k in keep}
     ]
-    binary = isinstance(df.select(column(source)).schema[0].dataType, T.BinaryType)
-    inner = df.select(
-        (column(source) if binary else column(source).cast("string").cast("binary")).alias("source"),
-        *[column(c).alias(f"kept_{i}") for i, c in enumerate(kept)],
-    )
-    schema = T.StructType(inner.schema.fields[1:] + added.fields)
+    columns = [column(c).alias(f"kept_{i}") for i, c in enumerate(kept)]
+    kind = df.select(column(source)).schema[0].dataType
+    place = next((i for i, c in enumerate(kept) if c.lower() == source.lower()), len(kept))
+    # A text that is passed on anyway is not sent a second time.
+    if place == len(kept) or not isinstance(kind, T.StringType | T.BinaryType):
+        place = len(kept)
+        text = column(source) if isinstance(kind, T.BinaryType) else column(source).cast("string").cast("binary")
+        columns.append(text.alias("source"))
+    inner = df.select(*columns)
+    schema = T.StructType(inner.schema.fields[:len(kept)] + added.fields)
     names = added.names
 
     def run(batches):
         work = prepare()
         for batch in batches:
-            for part in slices(batch, 0):
-                new = work(part.column(0))
+            for part in slices(batch, place):
+                new = work(part.column(place).cast(pa.binary()))
                 yield pa.RecordBatch.from_arrays(
-                    part.columns[1:] + [new[n] for n in names], names=schema.names
+                    part.columns[:len(kept)] + [new[n] for n in names], names=schema.names
                 )
+        # The process goes on to other tasks; what this one used is given back.
+        pa.default_memory_pool().release_unused()
 
     return inner.mapInArrow(run, schema).toDF(*kept, *names)
