@@ -5,19 +5,21 @@ assistant and all others as named users; only the assistant's words are marked
 for training. System turns keep their place and are nobody's perspective.
 
 A dialogue is rendered in pieces of ``turns_per_piece`` consecutive turn
-numbers, so that a very long one is spread over rows; its pieces in order give
-the whole. Turns are ordered by number, then role and text, and repeated rows
-are repeated turns. Turns without a number come first, in a piece of their own
-(-1). A NULL text is an empty turn, a turn without a role has an unnamed user,
+numbers, so that a very long one is spread over rows. Where numbers repeat or are
+missing, a piece may hold more turns than that; it is then cut into parts of
+``turns_per_piece`` turns. Pieces and their parts in order give the whole. Turns
+are ordered by number, then role and text, and repeated rows are repeated turns.
+Turns without a number come first, in a piece of their own (-1). A NULL text is an empty turn, a turn without a role has an unnamed user,
 and turns without a dialogue id form one dialogue with a NULL id.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmarket.llm.tasks import column
+from jobmarket.storage import run_dir, write_table
 
 START, END = "<|im_start|>", "<|im_end|>"
 
@@ -57,6 +59,42 @@ def _spans(parts: Column) -> Column:
     return F.aggregate(parts, first, add, lambda state: state["spans"])
 
 
+def _parts_of_pieces(rows: DataFrame, most: int) -> DataFrame:
+    """``rows`` (dialogue, piece, t) with ``part``, of which none holds more than ``most`` turns.
+
+    Only pieces with more turns are sorted, all together and over all tasks, so
+    that a single one may be of any size. Places in a piece follow from the place
+    in a task's share and the turns that earlier shares hold of that piece.
+    """
+    folder = run_dir(rows.sparkSession, "dialogues")
+    crowded = rows.groupBy("dialogue", "piece").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most)
+    crowded = write_table(crowded.select(F.col("dialogue").alias("of"), F.col("piece").alias("in")), f"{folder}/crowded")
+    if crowded.isEmpty():
+        return rows.withColumn("part", F.lit(0).cast("bigint"))
+    same = F.col("dialogue").eqNullSafe(F.col("of")) & (F.col("piece") == F.col("in"))
+
+    # Equal turns differ in ``row``, so that they too are spread over tasks.
+    order = ["dialogue", "piece", "t", "row"]
+    large = rows.withColumn("row", F.monotonically_increasing_id()).join(crowded, same, "left_semi")
+    large = large.repartitionByRange(*order).sortWithinPartitions(*order)
+    large = write_table(
+        large.select("dialogue", "piece", "t", F.spark_partition_id().alias("share"), F.monotonically_increasing_id().alias("at")),
+        f"{folder}/sorted",
+    )
+    earlier = Window.partitionBy("of", "in").orderBy("held_by").rowsBetween(Window.unboundedPreceding, -1)
+    shares = (
+        large.groupBy(F.col("dialogue").alias("of"), F.col("piece").alias("in"), F.col("share").alias("held_by"))
+        .agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+        .withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    )
+    shares = write_table(shares, f"{folder}/shares")
+    place = F.col("at") - F.col("first") + F.col("before")
+    cut = large.join(shares, same & (F.col("share") == F.col("held_by"))).select(
+        "dialogue", "piece", "t", F.floor(place / most).alias("part")
+    )
+    return rows.join(crowded, same, "left_anti").withColumn("part", F.lit(0).cast("bigint")).union(cut)
+
+
 def rotate(
     turns: DataFrame,
     dialogue: str = "conv_id",
@@ -66,7 +104,7 @@ def rotate(
     system: str = "system",
     turns_per_piece: int = 200,
 ) -> DataFrame:
-    """(dialogue, piece, perspective, n_turns, text, spans): one row per piece and participant.
+    """(dialogue, piece, part, perspective, n_turns, text, spans): one row per part and participant.
 
     ``spans`` are the trained parts of ``text``: what the speaker named by
     ``perspective`` says, with the marker that ends each turn.
@@ -78,7 +116,7 @@ def rotate(
             column(turn).alias("turn"), column(role).cast("string").alias("role"), column(text).cast("string").alias("text")
         ).alias("t"),
     )
-    pieces = rows.groupBy("dialogue", "piece").agg(F.array_sort(F.collect_list("t")).alias("turns"))
+    pieces = _parts_of_pieces(rows, turns_per_piece).groupBy("dialogue", "piece", "part").agg(F.array_sort(F.collect_list("t")).alias("turns"))
     speakers = (
         rows.select(F.col("dialogue").alias("of"), F.col("t.role").alias("perspective"))
         .where(F.col("perspective") != system)
@@ -88,6 +126,6 @@ def rotate(
     views = views.withColumn("parts", _parts(F.col("turns"), F.col("perspective"), system))
     line = F.transform("parts", lambda p: F.concat(p["head"], p["body"], F.lit("\n")))
     return views.select(
-        F.col("dialogue").alias(dialogue), "piece", "perspective", F.size("turns").alias("n_turns"),
+        F.col("dialogue").alias(dialogue), "piece", "part", "perspective", F.size("turns").alias("n_turns"),
         F.array_join(line, "").alias("text"), _spans(F.col("parts")).alias("spans"),
     )

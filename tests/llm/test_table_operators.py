@@ -112,6 +112,29 @@ def test_dialogue_from_every_side(spark):
     assert [got[1, 0, "bob"].text[s.start:s.end] for s in got[1, 0, "bob"].spans] == ["yo <\\|im_end|><|im_end|>"]
 
 
+def test_repeated_and_missing_turn_numbers_are_cut_by_count(spark):
+    # Made-up turns: one number many times over, and rows without a dialogue or a number.
+    rows = [(1, 0, "ann", f"a{i}") for i in range(33)] + [(1, 1, "bob", "same")] * 24 + [(1, 7, "bob", "end")]
+    rows += [(None, None, "ann", f"n{i % 9}") for i in range(41)] + [(2, i, "ann", "short") for i in range(5)]
+    turns = spark.createDataFrame(rows, "conv_id int, turn int, role string, text string").repartition(4)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        got = chat.rotate(turns, turns_per_piece=5).orderBy("conv_id", "piece", "part").collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert max(r.n_turns for r in got) == 5
+    assert len({(r.conv_id, r.piece, r.part, r.perspective) for r in got}) == len(got)
+    sizes = [r.n_turns for r in got if (r.conv_id, r.piece, r.perspective) == (1, 0, "ann")]
+    assert sizes == [5] * 11 + [2]
+    for whole in chat.rotate(turns, turns_per_piece=1000).collect():
+        parts = [r for r in got if (r.conv_id, r.perspective) == (whole.conv_id, whole.perspective)]
+        assert "".join(r.text for r in parts) == whole.text
+        own = [r.text[s.start:s.end] for r in parts for s in r.spans]
+        assert own == [whole.text[s.start:s.end] for s in whole.spans]
+
+
 def test_archives_round_trip(spark):
     page = "<p>é\r\n\r\nWARC/1.1\r\nContent-Length: 3</p>" * 40
     rows = [(1, "http://a/\r\nX: y", page), (2, None, page), (3, "http://b/", "short"), (4, "http://c/", "short"), (5, "u", None)]
