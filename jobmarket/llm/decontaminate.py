@@ -1,11 +1,15 @@
 """Removal of benchmark passages from training texts.
 
-The benchmark items, reduced to lower-case words, are held in one suffix
+The benchmark items, reduced to lower-case words, are held in a suffix
 automaton, which the driver builds and every task receives. The words of each
 document stream through it; the automaton keeps the length of the longest
 passage ending at the current word that also stands in an item. A passage of
 ``window`` words or more is a hit, and so is a whole item shorter than that.
 
+A benchmark of any size is read in blocks of bounded size with an automaton each,
+since every task holds one. All documents run through every block, one block after
+the other, and what was found in a text is united.
+
 A word is a run of ASCII letters (in either case), digits and non-ASCII
 characters. NULL and empty texts have no words and no hits. Items that are NULL
 or have no words match nothing; repeated items are reported under each id.
@@ -14,15 +18,18 @@ or have no words match nothing; repeated items are reported under each id.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmarket.llm.tasks import annotate, column, ship, without
+from jobmarket.llm.tasks import annotate, column, ship, unused, without
+from jobmarket.storage import run_dir, write_table
 
 ship(__name__)
 
@@ -144,17 +151,58 @@ def find(words: list[bytes], passages: Passages) -> tuple[list[tuple[int, int]],
     return spans, items
 
 
-def load_items(items: DataFrame, item: str, text: str, window: int, max_words: int = 10_000_000) -> Passages:
-    """Read the benchmark to the driver and build its automaton.
+def item_blocks(items: DataFrame, item: str, text: str, window: int, most: int) -> Iterator[list[tuple[str, str]]]:
+    """The (item id, text) of all items in blocks of at most ``most`` words; at least one block.
 
-    Benchmarks are small, fixed sets; one of over ``max_words`` words is refused,
-    because every task holds the automaton.
+    Longer items are divided. Neighbouring pieces share ``window`` - 1 words, so
+    that each passage of ``window`` words is whole in one of them.
     """
     rows = items.select(column(item).cast("string").alias("item"), column(text).cast("string").alias("text"))
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > 6 * max_words:
-        raise ValueError(f"the benchmark texts hold {size} bytes, more than {max_words} words")
-    return build([(r.item, r.text) for r in rows.where("item is not null").collect()], window)
+    most = max(most, 2 * window)
+    block: list[tuple[str, str]] = []
+    size = 0
+    for row in rows.where("item is not null and text is not null").toLocalIterator():
+        words = row.text.encode().translate(TO_WORDS).split()
+        if not words:
+            continue
+        for start in range(0, max(len(words) - window + 1, 1), most - window + 1):
+            piece = words[start:start + most]
+            if size + len(piece) > most:
+                yield block
+                block, size = [], 0
+            block.append((row.item, b" ".join(piece).decode()))
+            size += len(piece)
+    yield block
+
+
+def united(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same words in disjoint, ascending spans."""
+    out: list[tuple[int, int]] = []
+    for first, end in sorted(spans):
+        if out and first <= out[-1][1]:
+            first, end = out[-1][0], max(out.pop()[1], end)
+        out.append((first, end))
+    return out
+
+
+def block_hits(docs: DataFrame, text: str, shared: Broadcast) -> DataFrame:
+    """(digest, spans, items) of every distinct text with hits; spans as first, end, first, end and so on."""
+
+    def prepare():
+        passages = shared.value
+
+        def work(texts: pa.Array) -> dict[str, pa.Array]:
+            found = [find((raw or b"").translate(TO_WORDS).split(), passages) for raw in texts.to_pylist()]
+            return {
+                "spans": pa.array([[at for span in spans for at in span] for spans, _ in found], pa.list_(pa.int64())),
+                "items": pa.array([list(items) for _, items in found], pa.list_(pa.string())),
+            }
+
+        return work
+
+    source = docs.select(F.sha2(column(text), 256).alias("digest"), column(text).alias("text"))
+    found = annotate(source, "text", prepare, "spans array<bigint>, items array<string>", ["digest"])
+    return found.where("size(spans) > 0").dropDuplicates(["digest"])
 
 
 def clean(text: bytes, spans: list[tuple[int, int]]) -> bytes:
@@ -176,6 +224,7 @@ def decontaminate(
     keep: list[str] | None = None,
     window: int = 10,
     max_hit_percent: int = 80,
+    block_words: int = 500_000,
 ) -> DataFrame:
     """Cut benchmark passages out of each text and report them.
 
@@ -183,18 +232,43 @@ def decontaminate(
     ``n_hit`` (words inside passages), ``item_ids`` (ids of the items hit, as
     sorted strings) and ``kept``, false where more than ``max_hit_percent`` of
     the words are hit, so that too little of the document is its own.
+
+    ``docs`` is read once for every ``block_words`` words of the benchmark; the
+    automaton of so many takes a task up to about 300 MB.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(load_items(items, item, item_text, window))
+    spark = docs.sparkSession
     name = next(c for c in docs.columns if c.lower() == text.lower())
+    kept = without(docs, [name]) if keep is None else keep
+    blocks = item_blocks(items, item, item_text, window, block_words)
+    block, done, folder, beside = next(blocks), [], None, None
+    for following in blocks:
+        folder = folder or run_dir(spark, "benchmark_hits")
+        shared = spark.sparkContext.broadcast(build(block, window))
+        done.append(f"{folder}/{len(done)}")
+        write_table(block_hits(docs, text, shared), done[-1])
+        shared.destroy()
+        block = following
+    if done:
+        digest, beside = unused(docs, "text_digest"), unused(docs, "found_before")
+        spans, ids = (F.flatten(F.collect_list(c)).alias(c) for c in ("spans", "items"))
+        found = spark.read.parquet(*done).groupBy("digest").agg(spans, ids)
+        found = write_table(found.select(F.col("digest").alias(digest), F.struct("spans", "items").alias(beside)), f"{folder}/all")
+        docs = docs.withColumn(digest, F.sha2(column(text), 256)).join(found, digest, "left")
+    # The last block, mostly the only one, is searched while the texts are cleaned.
+    shared = spark.sparkContext.broadcast(build(block, window))
 
     def prepare():
         passages = shared.value
 
-        def work(texts: pa.Array) -> dict[str, pa.Array]:
+        def work(texts: pa.Array, before: pa.Array | None = None) -> dict[str, pa.Array]:
             rows = []
-            for raw in texts.to_pylist():
+            for raw, earlier in zip(texts.to_pylist(), repeat(None) if before is None else before.to_pylist()):
                 words = (raw or b"").translate(TO_WORDS).split()
                 spans, found = find(words, passages)
+                if earlier:
+                    at = earlier["spans"]
+                    spans = united([*spans, *zip(at[::2], at[1::2], strict=True)])
+                    found.update(earlier["items"])
                 hit = sum(end - first for first, end in spans)
                 rows.append((
                     clean(raw, spans) if spans else raw, len(words), hit, sorted(found, key=str.encode),
@@ -212,5 +286,4 @@ def decontaminate(
         return work
 
     fields = f"`{name}` string, n_words bigint, n_hit bigint, item_ids array<string>, kept boolean"
-    kept = without(docs, [name]) if keep is None else keep
-    return annotate(docs, text, prepare, fields, kept)
+    return annotate(docs, text, prepare, fields, kept, beside)

@@ -94,16 +94,18 @@ def slices(batch: pa.RecordBatch, index: int, limit: int = SLICE_BYTES) -> Itera
 def annotate(
     df: DataFrame,
     source: str,
-    prepare: Callable[[], Callable[[pa.Array], dict[str, pa.Array]]],
+    prepare: Callable[[], Callable[..., dict[str, pa.Array]]],
     fields: str,
     keep: list[str] | None = None,
+    beside: str | None = None,
 ) -> DataFrame:
     """Add the columns ``fields`` (DDL), computed in Python from column ``source``.
 
     ``prepare`` runs once per task and returns the function that turns one slice
     of ``source`` (UTF-8 bytes, or bytes of a binary column) into the new
     columns. ``keep`` names the input columns to pass on, all by default; one
-    whose name a new column takes is replaced by it.
+    whose name a new column takes is replaced by it. The function receives the
+    column ``beside``, if given, as a second argument.
     """
     added = T.StructType.fromDDL(fields)
     kept = [
@@ -117,6 +119,10 @@ def annotate(
         place = len(kept)
         text = column(source) if isinstance(kind, T.BinaryType) else column(source).cast("string").cast("binary")
         columns.append(text.alias("source"))
+    more = []
+    if beside is not None:
+        more = [len(columns)]
+        columns.append(column(beside).alias("beside"))
     inner = df.select(*columns)
     schema = T.StructType(inner.schema.fields[:len(kept)] + added.fields)
     names = added.names
@@ -125,7 +131,7 @@ def annotate(
         work = prepare()
         for batch in batches:
             for part in slices(batch, place):
-                new = work(part.column(place).cast(pa.binary()))
+                new = work(part.column(place).cast(pa.binary()), *map(part.column, more))
                 yield pa.RecordBatch.from_arrays(
                     part.columns[:len(kept)] + [new[n] for n in names], names=schema.names
                 )

@@ -109,6 +109,25 @@ def test_benchmark_passages_are_cut_out(spark):
     assert not got[4].kept
 
 
+def test_benchmark_in_many_blocks_gives_the_same(spark):
+    rng = random.Random(7)
+
+    def words(n):
+        return " ".join(rng.choice(["a", "b", "c", "É"]) for _ in range(n))
+
+    items = [(k, words(rng.choice([0, 1, 3, 4, 6, 30]) + 3)) for k in range(12)] + [(20, None), (None, words(9)), (21, " ")]
+    rows = [(i, words(rng.randrange(60)), "own") for i in range(60)] + [(70, None, None), (71, "", "x")]
+    rows += [(80 + i, f"x. {items[i][1]}, y z", "quote") for i in range(12)] * 2
+    docs = spark.createDataFrame(rows, "doc_id int, text string, found_before string")
+    bench = spark.createDataFrame(items, "item_id int, text string")
+    whole, cut = (
+        decontaminate.decontaminate(docs, bench, window=5, block_words=n) for n in (1_000_000, 10)
+    )
+    assert len(list(decontaminate.item_blocks(bench, "item_id", "text", 5, 10))) > 5
+    assert whole.columns == cut.columns
+    assert sorted(map(repr, cut.collect())) == sorted(map(repr, whole.collect()))
+
+
 def test_languages_of_held_out_texts(spark):
     words = {"xx": ["kala", "mato", "suki", "rano", "tilu"], "yy": ["brecht", "stolf", "drung", "knapf", "schern"]}
     rng = random.Random(4)
