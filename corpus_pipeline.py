@@ -9,6 +9,7 @@ repeats an earlier stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobmarket.llm import bpe, decontaminate, language, near_dedup, repetition
 from jobmarket.llm.queries import held_out
@@ -18,6 +19,9 @@ from jobmarket.storage import read_table, run_dir, write_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: no text, no letters."""
     model = language.train(docs.where(~held_out()))
+    if not model.languages:
+        # Without labels no language is known, which says nothing against a text.
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify(docs.select("doc_id", "text", "lang", "source", "n_chars"), model)
     return found.where("lang_pred != 'und'").select(docs.columns)
 
