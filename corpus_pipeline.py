@@ -8,6 +8,8 @@ repeats an earlier stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,19 +18,28 @@ from jobmarket.llm.queries import held_out
 from jobmarket.storage import read_table, run_dir, write_table
 
 
+def _kept(docs: DataFrame, judge: Callable[[DataFrame, str], DataFrame], condition: str) -> DataFrame:
+    """The rows of ``docs`` that meet ``condition`` on what ``judge`` (rows, text column) adds to them.
+
+    Meanwhile the columns have other names, so that none is taken for an added one.
+    """
+    own = [f"own_{i}" for i in range(len(docs.columns))]
+    text = own[[c.lower() for c in docs.columns].index("text")]
+    return judge(docs.toDF(*own), text).where(condition).select(own).toDF(*docs.columns)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: no text, no letters."""
     model = language.train(docs.where(~held_out()))
     if not model.languages:
         # Without labels no language is known, which says nothing against a text.
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify(docs.select("doc_id", "text", "lang", "source", "n_chars"), model)
-    return found.where("lang_pred != 'und'").select(docs.columns)
+    return _kept(docs, lambda rows, text: language.identify(rows, model, text), "lang_pred != 'und'")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short or mostly repeat themselves."""
-    return repetition.rate(docs).where("kept").select(docs.columns)
+    return _kept(docs, repetition.rate, "kept")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,14 +49,18 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut benchmark passages out; drop documents that hold little else."""
-    cleaned = decontaminate.decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
-    return cleaned.where("kept").selectExpr(*[
-        "cast(char_length(text) as bigint) as n_chars" if c == "n_chars" else c for c in docs.columns
-    ])
+    items = read_table(spark, sf_dir, "benchmark")
+    cleaned = _kept(docs, lambda rows, text: decontaminate.decontaminate(rows, items, text), "kept")
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.char_length("text").cast("bigint"))
+    return cleaned
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the token ids of every text, packed as little-endian unsigned 32-bit integers."""
+    """Add the token ids of every text, packed as little-endian unsigned 32-bit integers.
+
+    They and their number replace columns called ``token_ids`` and ``n_tokens``.
+    """
     return bpe.encode(docs, bpe.load_vocabulary())
 
 
