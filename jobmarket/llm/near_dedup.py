@@ -39,6 +39,8 @@ SKETCH = 32
 # Hashes under which the full sets that remain are compared: two sets of similarity
 # 0.8 miss each other with a probability of 0.2 ** FEW.
 FEW = 8
+# How far the sketches of two similar documents may fall short of the wanted similarity.
+SLACK = 0.45
 BLOCK = 4000
 FILTER_BITS = 1 << 22
 
@@ -180,7 +182,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, folder: str,
     likely = write_table(
         pairs.distinct().join(a, "a").join(b, "b")
         .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        .where(estimate >= percent / 100 - 0.3)
+        .where(estimate >= percent / 100 - SLACK)
         .select("a", "b"),
         f"{folder}/likely",
     )
@@ -254,7 +256,7 @@ def group(
         .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")),
         f"{folder}/distinct",
     )
-    lists = write_table(postings(sets, percent / 100 - 0.45), f"{folder}/lists")
+    lists = write_table(postings(sets, percent / 100 - SLACK), f"{folder}/lists")
     source = docs.select(column(id_col).alias("id"), column(text).alias("text"))
 
     def full(df: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobmarket.llm import chat, near_dedup, sharding, url_filter, warc
+from jobmarket.llm.tasks import WordHashes
 from jobmarket.storage import run_dir
 
 
@@ -53,6 +54,15 @@ def test_near_duplicates_match_brute_force(spark):
     assert left.columns == ["doc_id", "text", "id"]
 
 
+def test_similar_documents_with_unlike_sketches_are_linked(spark):
+    # 15 of the 32 smallest hashes stand in one document only, and none of the other 168.
+    words = sorted((f"w{i}" for i in range(200)), key=lambda w: near_dedup.shingles([w.encode()], 1, WordHashes())[0][0])
+    first, second = set(words[1:30:4]), set(words[3:30:4])
+    rows = [(1, " ".join(w for w in words if w not in second)), (2, " ".join(w for w in words if w not in first))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r.component_id for r in near_dedup.group(docs, width=1, percent=85).collect()} == {1}
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_dedup.group(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
