@@ -38,7 +38,7 @@ ship(__name__)
 SKETCH = 32
 # Hashes under which the full sets that remain are compared: two sets of similarity
 # 0.8 miss each other with a probability of 0.2 ** FEW.
-FEW = 8
+FEW = 10
 # How far the sketches of two similar documents may fall short of the wanted similarity.
 SLACK = 0.45
 BLOCK = 4000

@@ -63,6 +63,13 @@ def test_similar_documents_with_unlike_sketches_are_linked(spark):
     assert {r.component_id for r in near_dedup.group(docs, width=1, percent=85).collect()} == {1}
 
 
+def test_similar_sets_that_differ_in_their_smallest_hashes_are_compared(spark):
+    shared = list(range(100, 200))
+    rows = [(1, list(range(8)) + shared, 1, True), (2, list(range(10, 18)) + shared, 2, False)]
+    sets = spark.createDataFrame(rows, "id bigint, shingles array<bigint>, component bigint, outside boolean")
+    assert [tuple(r) for r in near_dedup._compared(sets, 80).collect()] == [(1, 2)]
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_dedup.group(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
