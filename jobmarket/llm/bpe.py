@@ -22,7 +22,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from jobmarket.llm.tasks import KNOWN_WORDS, annotate, ship
+from jobmarket.llm.tasks import KNOWN_WORDS, annotate, broadcast, ship
 
 ship(__name__)
 
@@ -188,7 +188,7 @@ def encode(
     docs: DataFrame, vocab: Vocabulary, text: str = "text", keep: list[str] | None = None
 ) -> DataFrame:
     """Add ``token_ids`` (packed) and ``n_tokens`` for the whole of each text."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocab)
+    shared = broadcast(docs.sparkSession, vocab)
 
     def prepare():
         encoder = Encoder(shared.value)
@@ -207,7 +207,7 @@ def decode(
     docs: DataFrame, vocab: Vocabulary, ids: str = "token_ids", keep: list[str] | None = None
 ) -> DataFrame:
     """Add ``decoded``, the text that packed ids stand for; bytes that are no UTF-8 give U+FFFD."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocab)
+    shared = broadcast(docs.sparkSession, vocab)
 
     def prepare():
         tokens = shared.value.tokens

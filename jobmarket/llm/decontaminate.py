@@ -28,7 +28,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmarket.llm.tasks import annotate, column, ship, unused, without
+from jobmarket.llm.tasks import annotate, broadcast, column, ship, unused, without
 from jobmarket.storage import run_dir, write_table
 
 ship(__name__)
@@ -243,7 +243,7 @@ def decontaminate(
     block, done, folder, beside = next(blocks), [], None, None
     for following in blocks:
         folder = folder or run_dir(spark, "benchmark_hits")
-        shared = spark.sparkContext.broadcast(build(block, window))
+        shared = broadcast(spark, build(block, window))
         done.append(f"{folder}/{len(done)}")
         write_table(block_hits(docs, text, shared), done[-1])
         shared.destroy()
@@ -255,7 +255,7 @@ def decontaminate(
         found = write_table(found.select(F.col("digest").alias(digest), F.struct("spans", "items").alias(beside)), f"{folder}/all")
         docs = docs.withColumn(digest, F.sha2(column(text), 256)).join(found, digest, "left")
     # The last block, mostly the only one, is searched while the texts are cleaned.
-    shared = spark.sparkContext.broadcast(build(block, window))
+    shared = broadcast(spark, build(block, window))
 
     def prepare():
         passages = shared.value

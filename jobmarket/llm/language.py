@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmarket.llm.tasks import KNOWN_WORDS, annotate, column, labelled_sample, ship, slices
+from jobmarket.llm.tasks import KNOWN_WORDS, annotate, broadcast, column, labelled_sample, ship, slices
 
 ship(__name__)
 
@@ -162,7 +162,7 @@ def identify(
     ``penalty`` is the loss of log-likelihood, per language and unit of
     log(words), that a further language has to outweigh.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast(docs.sparkSession, model)
     kind = pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))
 
     def prepare():

@@ -8,15 +8,17 @@ executor only repeats its own partitions.
 
 from __future__ import annotations
 
+import pickle
 import sys
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +35,21 @@ def ship(module: str) -> None:
 ship(__name__)
 
 
+class _ByValue:
+    """Pickled as the value it holds, with the classes of shipped modules inside."""
+
+    def __init__(self, value: Any):
+        self.held = value
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self.held),)
+
+
+def broadcast(spark: SparkSession, value: Any) -> Broadcast:
+    """Send ``value`` to every executor once; tasks read it without an installed copy of its class."""
+    return spark.sparkContext.broadcast(_ByValue(value))
+
+
 class WordHashes(dict):
     """64-bit hashes of words, remembered while a task runs (about ``KNOWN_WORDS`` at most)."""
 

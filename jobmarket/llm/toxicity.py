@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmarket.llm.tasks import WordHashes, annotate, column, labelled_sample, ship
+from jobmarket.llm.tasks import WordHashes, annotate, broadcast, column, labelled_sample, ship
 
 ship(__name__)
 
@@ -137,7 +137,7 @@ def score(
     docs: DataFrame, model: Model, text: str = "text", keep: list[str] | None = None, threshold: float = 0.7
 ) -> DataFrame:
     """Add ``score``, the probability that the whole text is toxic, and ``predicted`` (1 from ``threshold`` on)."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast(docs.sparkSession, model)
 
     def prepare():
         hashes = WordHashes()
