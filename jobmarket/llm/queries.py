@@ -2,7 +2,8 @@
 
 Each function takes (spark, root) and returns one row per document, page or
 piece of a dialogue: the operator's verdict with digests of what it produced, so
-that two runs can be compared without moving the texts.
+that two runs can be compared without moving the texts. ``whitened_vectors`` and
+``periodic_documents`` take the rows themselves.
 """
 
 from __future__ import annotations
@@ -16,11 +17,14 @@ from jobmarket.llm import (
     decontaminate,
     language,
     near_dedup,
+    packing,
+    periodicity,
     repetition,
     sharding,
     toxicity,
     url_filter,
     warc,
+    whitening,
 )
 from jobmarket.storage import read_table, run_dir
 
@@ -32,6 +36,9 @@ PAGE_RULES = [
     ("allow", "org/fr/"),
 ]
 SHARDS = 24
+# Components of embeddings to keep, and tokens of a training sequence.
+COMPONENTS = 32
+SEQUENCE = 4096
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -123,3 +130,36 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = language.train(docs.select("doc_id", "text", "lang").where(~held_out()))
     found = language.identify(docs.select("doc_id", "text"), model, keep=["doc_id"])
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "languages")
+
+
+def whitened_vectors(vectors: DataFrame) -> DataFrame:
+    """One row per embedding (vec_id, vector) and whitened component, with the fit's quality beside it."""
+    model = whitening.fit(vectors, "vector", COMPONENTS)
+    shares = F.lit((model.variances / (model.total_variance or 1.0)).tolist()).cast("array<double>")
+    return whitening.whiten(vectors, model, "vector", keep=["vec_id"]).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")
+    ).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.rows).cast("bigint").alias("n"), "deviation",
+        "whitened", F.get(shares, F.col("place")).alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def periodic_documents(docs: DataFrame) -> DataFrame:
+    """The runs of repeated words in each text of (doc_id, text), with a digest of the text without them."""
+    line = F.transform("runs", lambda r: F.concat_ws(",", r.start.cast("string"), r.length.cast("string"), r.period.cast("string")))
+    longest = F.col("longest")
+    return periodicity.find_runs(docs, keep=["doc_id"]).select(
+        "doc_id", "n_runs", longest.start.alias("start"), longest.length.alias("length"), longest.period.alias("period"),
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(line, lambda x: F.concat(x, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where the tokens of every document stand in training sequences of equal length."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    pieces = packing.pack_texts(docs, packing.load_tokenizer(), size=SEQUENCE, keep=["doc_id"])
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("piece_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
