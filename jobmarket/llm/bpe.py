@@ -65,6 +65,7 @@ class Vocabulary:
     pair_ids: np.ndarray  # id of the merged token, by pair_keys
     tokens: list[bytes]  # bytes of each id
     special: dict[str, int]  # texts that are one token wherever they stand
+    last_ids: np.ndarray | None = None  # id of each single byte that ends a word, if it has one of its own
 
 
 def load_vocabulary(path: str | None = None) -> Vocabulary:
@@ -87,17 +88,23 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     keys = np.array([vocab[a] << 32 | vocab[b] for a, b in merges], dtype=np.int64)
     merged = np.array([vocab[a + b] for a, b in merges], dtype=np.int64)
     order = np.argsort(keys)
-    by_byte = {b: vocab[c] for c, b in letters.items()}
+    ending = spec["model"].get("end_of_word_suffix") or ""
+    by_byte, last = ({b: vocab[c + end] for c, b in letters.items()} for end in ("", ending))
+    byte_ids, last_ids = (np.array([of[b] for b in range(256)], dtype=np.int64) for of in (by_byte, last))
     return Vocabulary(
-        np.array([by_byte[b] for b in range(256)], dtype=np.int64),
-        keys[order], order, merged[order], tokens, {t["content"]: t["id"] for t in added},
+        byte_ids, keys[order], order, merged[order], tokens, {t["content"]: t["id"] for t in added},
+        last_ids if ending else None,
     )
 
 
 def merge_words(words: list[bytes], vocab: Vocabulary) -> list[bytes]:
     """Packed ids of each word (none is empty)."""
     lengths = np.fromiter(map(len, words), np.int64, len(words))
-    ids = vocab.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
+    text = np.frombuffer(b"".join(words), np.uint8)
+    ids = vocab.byte_ids[text]
+    if vocab.last_ids is not None:
+        last = np.cumsum(lengths) - 1
+        ids[last] = vocab.last_ids[text[last]]
     word = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
     out: list[bytes] = [b""] * len(words)
     never = len(vocab.pair_keys)

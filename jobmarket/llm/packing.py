@@ -20,7 +20,9 @@ packed one by one, repeated ones too.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
@@ -33,25 +35,84 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from jobmarket.llm.tasks import KNOWN_WORDS, annotate, broadcast, column, ship, slices, without
+from jobmarket.llm.bpe import Vocabulary, load_vocabulary, merge_words
+from jobmarket.llm.tasks import annotate, broadcast, column, ship, slices, without
 from jobmarket.storage import run_dir, write_table
 
 ship(__name__)
 
 STEP = 16  # tokens between two length classes
+MOST_WORDS = 1_000_000  # words a task remembers the ids of, some 150 MB
 BATCH_TOKENS = 4 << 20  # tokens a task packs at once, 16 MB
 PIECES = 1024  # pieces it returns at once, at most 16 MB
 
 PIECE = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, piece_ids binary"
 
 
-def load_tokenizer(path: str | None = None) -> str:
-    """The text of a tokenizer file; by default ``word_bpe_49k.json`` of $TOKENIZER_DIR."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
-        return f.read()
+# How the tokenizer divides a text after lowering its letters, and the same for texts of LATIN characters.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+LATIN = re.compile("[!-{}~À-ÖØ-öø-ÿ]+")  # no bar, which all special tokens have
+PARTS = re.compile("'(?:[stmd]|re|ve|ll)|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
 
 
-def encode(docs: DataFrame, tokenizer: str, end_id: int = 2, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+@dataclass
+class Tokenization:
+    """A tokenizer file and, if it divides texts by ``WORD_PATTERN``, its merge table."""
+
+    spec: str
+    vocab: Vocabulary | None
+
+
+def load_tokenizer(path: str | None = None) -> Tokenization:
+    """Read a tokenizer file; by default ``word_bpe_49k.json`` of $TOKENIZER_DIR."""
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as f:
+        spec = f.read()
+    content = json.loads(spec)
+    known = json.dumps(WORD_PATTERN) in json.dumps(content["pre_tokenizer"]) and all(
+        "|" in t["content"] for t in content["added_tokens"]
+    )
+    return Tokenization(spec, load_vocabulary(path) if known else None)
+
+
+class WordIds(dict):
+    """Packed ids of words without white space, remembered while a task runs.
+
+    Words of Latin letters, digits and ASCII symbols, which most are, are merged
+    many at a time; the tokenizers library encodes the others.
+    """
+
+    def __init__(self, tokenizer: Tokenization):
+        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        self.vocab = tokenizer.vocab
+        self.model = Tokenizer.from_str(tokenizer.spec)
+        self.model.no_truncation()
+        self.model.no_padding()
+        self.pieces: dict[str, bytes] = {}
+
+    def learn(self, words: set[bytes]) -> None:
+        """Encode those of ``words`` that are new."""
+        new = words - self.keys()
+        if len(self) + len(new) > MOST_WORDS:
+            self.clear()
+            self.pieces.clear()
+            new = words
+        rest, split = [], {}
+        for w in new:
+            text = w.decode("utf-8", "replace")
+            if self.vocab and LATIN.fullmatch(text):
+                split[w] = PARTS.findall(text.lower())
+            else:
+                rest.append((w, text))
+        if fresh := list(set().union(*split.values()) - self.pieces.keys()):
+            self.pieces.update(zip(fresh, merge_words([p.encode() for p in fresh], self.vocab), strict=True))
+        self.update((w, b"".join(map(self.pieces.__getitem__, pieces))) for w, pieces in split.items())
+        found = self.model.encode_batch_fast([text for _, text in rest], add_special_tokens=False)
+        self.update((w, np.array(e.ids, "<u4").tobytes()) for (w, _), e in zip(rest, found, strict=True))
+
+
+def encode(docs: DataFrame, tokenizer: Tokenization, end_id: int = 2, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Add ``token_ids`` (packed 32-bit integers) of each whole text, followed by ``end_id``.
 
     For tokenizers that never join what white space separates: every word is
@@ -60,24 +121,13 @@ def encode(docs: DataFrame, tokenizer: str, end_id: int = 2, text: str = "text",
     shared = broadcast(docs.sparkSession, tokenizer)
 
     def prepare():
-        model = Tokenizer.from_str(shared.value)
-        model.no_truncation()
-        model.no_padding()
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        known: dict[bytes, bytes] = {}
+        words = WordIds(shared.value)
         end = end_id.to_bytes(4, "little")
 
         def work(texts: pa.Array) -> dict[str, pa.Array]:
             split = [(t or b"").split() for t in texts.to_pylist()]
-            new = set().union(*split) - known.keys()
-            if len(known) + len(new) > KNOWN_WORDS:
-                known.clear()
-                new = set().union(*split)
-            words = list(new)
-            encoded = model.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-            known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, encoded, strict=True))
-            ids = [b"".join([*map(known.__getitem__, words), end]) for words in split]
-            return {"token_ids": pa.array(ids, pa.binary())}
+            words.learn(set().union(*split))
+            return {"token_ids": pa.array([b"".join([*map(words.__getitem__, s), end]) for s in split], pa.binary())}
 
         return work
 
@@ -330,7 +380,7 @@ def pack(encoded: DataFrame, ids: str = "token_ids", size: int = 4096, keep: lis
     return inner.mapInArrow(run, schema).toDF(*kept, *added.names)
 
 
-def pack_texts(docs: DataFrame, tokenizer: str, end_id: int = 2, size: int = 4096, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+def pack_texts(docs: DataFrame, tokenizer: Tokenization, end_id: int = 2, size: int = 4096, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """``pack`` for texts: encodes them into a table in the shared folder first."""
     folder = run_dir(docs.sparkSession, "packing")
     encoded = write_table(encode(docs, tokenizer, end_id, text, keep), f"{folder}/ids", "zstd")

@@ -51,10 +51,10 @@ def test_most_documents_stay_whole():
 def test_sequences_hold_every_token_once(spark, monkeypatch, batch):
     monkeypatch.setattr(packing, "BATCH_TOKENS", batch)
     rng = random.Random(3)
-    odd = "aaab  \n\t'sdl19!?é　\x1c\u0085\x0b漢Σςİ<|endoftext|>"
-    texts = ["".join(rng.choice(odd) for _ in range(rng.randrange(80))) for _ in range(300)]
+    odd = "aaab  \n\t'sdl19!?é　\x1c\u0085\x0b漢Σςİß÷×éÉ´µª²½_<|endoftext|>"
+    texts = ["".join(rng.choice(odd) for _ in range(rng.randrange(80))) for _ in range(1000)]
     texts += [None, "", " ", "word " * 50_000, "x" * 3000, "same", "same"]
-    rows = [(i if i else None, t, "own") for i, t in enumerate(texts)] + [(301, texts[300], "own")]
+    rows = [(i if i else None, t, "own") for i, t in enumerate(texts)] + [(1001, None, "own")]
     docs = spark.createDataFrame(rows, "doc_id int, text string, Length string").repartition(3)
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     found, sequences = defaultdict(list), defaultdict(int)
@@ -64,6 +64,6 @@ def test_sequences_hold_every_token_once(spark, monkeypatch, batch):
     for i, t, _ in rows[:-1]:
         want = np.array([*library.encode(t or "", add_special_tokens=False).ids, 2], "<u4").tobytes()
         got = b"".join(ids for _, ids in sorted(found[i]))
-        assert got == (want * (2 if i == 301 else 1))
+        assert got == (want * (2 if i == 1001 else 1))
     assert all(n <= 64 and n & (n - 1) == 0 for n in sequences.values())
     assert packing.pack_texts(docs.limit(0), packing.load_tokenizer()).count() == 0
