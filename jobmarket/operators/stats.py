@@ -96,18 +96,22 @@ def checked_stats(records: DataFrame) -> DataFrame:
     )
 
 
+def newest_records(valid: DataFrame) -> DataFrame:
+    """The records of each request's newest delivery. Keys compare NULL-safely."""
+    newest = valid.groupBy(*REQUEST_KEY).agg(F.max("batch_id").alias("_newest"))
+    cond = [valid[k].eqNullSafe(newest[k]) for k in REQUEST_KEY] + [valid["batch_id"] == newest["_newest"]]
+    return valid.join(newest, cond, "left_semi").select(*names(RAW_STATS))
+
+
 def replace_requests(stored: DataFrame, valid: DataFrame) -> DataFrame:
     """New table: for each request key, its newest delivery replaces all stored rows.
 
     Keys compare NULL-safely. Keys without new records keep their stored rows.
     """
-    newest = valid.groupBy(*REQUEST_KEY).agg(F.max("batch_id").alias("_newest"))
-    cond = [valid[k].eqNullSafe(newest[k]) for k in REQUEST_KEY] + [valid["batch_id"] == newest["_newest"]]
-    winners = valid.join(newest, cond, "left_semi").select(*names(RAW_STATS))
-    keys = newest.select(*REQUEST_KEY)
+    keys = valid.select(*REQUEST_KEY).distinct()
     kept_cond = [stored[k].eqNullSafe(keys[k]) for k in REQUEST_KEY]
     kept = stored.join(keys, kept_cond, "left_anti").select(*names(RAW_STATS))
-    return kept.unionByName(winners)
+    return kept.unionByName(newest_records(valid))
 
 
 def stage_stats(raw: DataFrame, as_of: Column, backfill_keys: bool = False) -> DataFrame:

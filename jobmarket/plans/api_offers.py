@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -36,10 +37,14 @@ def latest_offers(valid: DataFrame) -> DataFrame:
     return latest_per_key(valid.select(*ELEMENT_KEYS, *NORMALIZED_COLUMNS), "id", ELEMENT_KEYS)
 
 
+def new_offers(normalized: DataFrame) -> DataFrame:
+    """The rows that a load puts in the place of stored offers with the same id."""
+    return latest_offers(normalized).select(*names(OFFRES))
+
+
 def upsert_offers(stored: DataFrame, normalized: DataFrame) -> DataFrame:
     """Stored offers with each id of the load replaced whole by its latest arrival."""
-    batch = latest_offers(normalized).select(*names(OFFRES))
-    return replace_by_key(conform(stored, OFFRES), batch, "id")
+    return replace_by_key(conform(stored, OFFRES), new_offers(normalized), "id")
 
 
 def load_api_offers(
@@ -48,23 +53,27 @@ def load_api_offers(
     out_dir: str,
     export_dir: str | None = None,
     divisions=MANUFACTURING_DIVISIONS,
+    merge: Callable[[DataFrame], DataFrame] | None = None,
 ) -> OfferLoad:
     """Manufacturing pages to the stored offer table, written as a new version.
 
     Steps: restrict to the divisions, truncate runs, flatten, validate (rejected
     elements are written apart with their reason), normalise, keep the last
     arrival per id, replace whole rows of the migrated stored table, write the
-    new version, then export it. Any failing step raises.
+    new version, then export it. Any failing step raises. ``merge`` puts the new
+    rows into a table kept elsewhere and returns that, in place of a new version.
     """
     spark = responses.sparkSession
-    current = conform(stored, OFFRES, spark)
     checked = checked_offers(offer_elements(filter_manufacturing(responses, divisions)))
     staged = write_table(checked.drop("offer", "_created_text"), f"{out_dir}/elements")
     valid = staged.where("valid")
     rejected = write_table(
         staged.where("not valid").select(*ELEMENT_KEYS, "id", "reason"), f"{out_dir}/rejected"
     )
-    table = write_table(upsert_offers(current, valid), f"{out_dir}/offres")
+    if merge:
+        table = merge(new_offers(valid))
+    else:
+        table = write_table(upsert_offers(conform(stored, OFFRES, spark), valid), f"{out_dir}/offres")
     export = write_table(table, export_dir) if export_dir else None
     counts = write_counts("offres", staged, F.col("valid"), table, f"{out_dir}/counts")
     return OfferLoad(table=table, rejected=rejected, counts=counts, export=export)

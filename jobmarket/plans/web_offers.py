@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -89,13 +90,15 @@ def load_web_offers(
     page_range: tuple[int, int] | None = None,
     resume: bool = False,
     export_dir: str | None = None,
+    merge: Callable[[DataFrame], DataFrame] | None = None,
 ) -> WebLoad:
     """Crawled pages to the offer log and the stored web offer table.
 
     Only rows routed ``parsed`` give an offer. Each id takes its parsed row with
     the highest batch_id, then latest fetched_at, then greatest page text; it
     replaces the stored row whole with ``inserted_at = as_of``. With ``resume``
-    the log only receives lines of page rows it does not hold yet.
+    the log only receives lines of page rows it does not hold yet. ``merge`` puts
+    the new rows into a table kept elsewhere and returns that.
     """
     spark = pages.sparkSession
     pages = in_range(pages, page_range)
@@ -105,7 +108,10 @@ def load_web_offers(
         lines = new_lines(lines, log_dir)
     append_lines(lines, log_dir)
     batch = winning_offers(routed, pages).withColumn("inserted_at", as_of.cast("timestamp_ntz"))
-    table = write_table(replace_by_key(conform(stored, WEB_OFFRES, spark), batch, "id"), f"{out_dir}/web_offres")
+    if merge:
+        table = merge(batch)
+    else:
+        table = write_table(replace_by_key(conform(stored, WEB_OFFRES, spark), batch, "id"), f"{out_dir}/web_offres")
     export = write_table(table.drop("inserted_at"), export_dir, "zstd") if export_dir else None
     outcomes = write_table(page_outcome_counts(routed), f"{out_dir}/outcomes")
     counts = write_counts("web_offres", routed, F.col("outcome") == "parsed", table, f"{out_dir}/counts")
