@@ -209,23 +209,24 @@ def extract_skills(offres: DataFrame, referentiel: DataFrame, as_of: datetime |
     """Dictionary skills that offer descriptions name, word for word.
 
     All words of the label have to stand next to each other, the verb included;
-    case, accents and spacing do not matter. Offers and labels meet on the first
-    two words of a label (or its only one), so the dictionary is never compared
-    with every offer. A whole label found is certain: its score is 1.
+    case, accents and spacing do not matter. A text becomes its stretches of as
+    many words as some label has, and those meet the labels by equality, so the
+    work grows with the text. A whole label found is certain: its score is 1.
     """
+    labels = referentiel.select("code_competence", all_words(F.col("libelle")).alias("w")).where(F.size("w") > 0)
+    # A handful of numbers: labels have few words.
+    lengths = sorted(n for (n,) in labels.select(F.size("w")).distinct().collect())
+    labels = labels.select("code_competence", F.array_join("w", " ").alias("stretch"))
 
-    def phrase(parts: Column) -> Column:
-        return F.concat(F.lit(" "), F.array_join(parts, " "), F.lit(" "))
+    def stretches(n: int) -> Column:
+        if n == 1:
+            return F.col("w")
+        return F.transform("w", lambda _, i: F.array_join(F.slice("w", i + 1, n), " "))
 
-    labels = referentiel.select("code_competence", all_words(F.col("libelle")).alias("w")).where(F.size("w") > 0)
-    labels = labels.select("code_competence", phrase(F.col("w")).alias("label"), F.array_join(F.slice("w", 1, 2), " ").alias("start"))
-    texts = offres.select(F.col("id").alias("offre_id"), all_words(F.col("description")).alias("w")).where(F.size("w") > 0)
-    pairs = F.transform(F.col("w"), lambda x, i: F.concat_ws(" ", x, F.get("w", i + 1)))
-    starts = texts.select(
-        "offre_id", phrase(F.col("w")).alias("text"), F.explode(F.array_distinct(F.concat("w", pairs))).alias("start")
-    )
+    every = F.flatten(F.array(*[stretches(n) for n in lengths])) if lengths else F.array().cast("array<string>")
+    texts = offres.select(F.col("id").alias("offre_id"), all_words(F.col("description")).alias("w"))
     stamp = F.lit(as_of or datetime(2027, 1, 1)).cast("timestamp")
-    return starts.join(labels, "start").where(F.contains("text", "label")).select(
+    return texts.select("offre_id", F.explode(every).alias("stretch")).join(labels, "stretch").select(
         "offre_id", "code_competence", F.lit(1).cast("float").alias("score_confiance"),
         F.lit(SKILL_METHOD).alias("methode_extraction"), stamp.alias("date_extraction"),
     ).distinct()
