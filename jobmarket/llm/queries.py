@@ -26,7 +26,7 @@ from jobmarket.llm import (
     warc,
     whitening,
 )
-from jobmarket.storage import read_table, run_dir
+from jobmarket.storage import read_table, run_dir, write_table
 
 # Which pages to keep: verdict, host and start of the path.
 PAGE_RULES = [
@@ -107,15 +107,16 @@ def rendered_dialogues(spark: SparkSession, root: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Payload digests and record types of all pages, after writing and reading web archives."""
-    folder = f"{run_dir(spark, 'archives')}/warc"
-    warc.write_archives(read_table(spark, root, "pages"), folder)
-    captures = warc.assemble(warc.read_archives(spark, folder, payloads=False)).select(
+    folder = run_dir(spark, "archives")
+    warc.write_archives(read_table(spark, root, "pages"), f"{folder}/warc")
+    captures = warc.assemble(warc.read_archives(spark, f"{folder}/warc", payloads=False)).select(
         F.regexp_extract("metadata.head", r"pageId: (-?\d+)", 1).try_cast("bigint").alias("page_id"),
         "capture_id", F.col("response.type").alias("record_type"),
         # Responses refer to nothing; a key of their own spreads them over the tasks of the join.
         F.coalesce("response.refers_to", F.concat(F.lit("none "), "capture_id")).alias("refers_to_id"),
         F.col("response.payload_bytes").alias("payload_bytes"), F.col("response.payload_digest").alias("payload_digest"),
     )
+    captures = write_table(captures, f"{folder}/captures")
     originals = captures.where("record_type = 'response'").select(
         F.col("capture_id").alias("refers_to_id"), F.col("page_id").alias("refers_to")
     )

@@ -6,26 +6,28 @@ metadata. Request and metadata name the response they belong to in
 written as a revisit, which refers to that response and has no payload.
 
 Records are text, so Spark's own text writer makes the archives, with the blank
-lines that end a record as line separator. Files are gzip-compressed, hold a
-bounded number of pages and are committed like any other Spark output. Reading
-follows the declared lengths, whatever a payload contains.
+lines that end a record as line separator. Files are gzip-compressed, hold about
+``file_bytes`` of payload and are committed like any other Spark output. Archives
+of any size are read as a stream of lines, one record in memory at a time, and
+reading follows the declared lengths, whatever a payload contains.
 
-A NULL payload is empty; a NULL address is left out of the records. A page id
-names one capture: rows that repeat it are read back as one.
+A NULL payload is empty; NULL addresses and page ids are left out of the records.
+Every row is a capture of its own, also where page ids are NULL or repeated.
 """
 
 from __future__ import annotations
 
-import gzip
 import hashlib
-import io
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmarket.llm.tasks import column, ship
+from jobmarket.storage import run_dir, write_table
 
 ship(__name__)
 
@@ -54,19 +56,22 @@ def _record(kind: Column | str, ident: Column, content_type: str, block: Column,
     return F.concat(F.lit("WARC/1.1\r\n"), head, F.lit("\r\n"), block)
 
 
-def _record_id(kind: str, page: Column) -> Column:
-    """A record id that always is the same for a page."""
-    digest = F.md5(F.concat(F.lit(f"{kind}:"), F.coalesce(page.cast("string"), F.lit("-"))))
+def _record_id(kind: str, run: str, row: Column) -> Column:
+    """The record id of a row in the archives of one run."""
+    digest = F.md5(F.concat(F.lit(f"{kind}:{run}:"), row.cast("string")))
     return F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "<urn:uuid:$1-$2-$3-$4-$5>")
 
 
-def revisits(pages: DataFrame, page: str, html: str, least_bytes: int) -> DataFrame:
-    """(page, original) of pages whose payload of at least ``least_bytes`` a later page id also has."""
-    held = pages.select(
-        column(page).alias("page"), F.sha1(column(html)).alias("digest"), F.octet_length(column(html)).alias("n")
-    ).where(F.col("n") >= least_bytes)
-    last = held.groupBy("digest", "n").agg(F.max("page").alias("original"), F.count("page").alias("pages")).where("pages > 1")
-    return held.join(last, ["digest", "n"]).where("page != original").select("page", "original").distinct()
+def revisits(rows: DataFrame, least_bytes: int) -> DataFrame:
+    """(row, original) of rows whose payload of at least ``least_bytes`` another row is to hold.
+
+    Of equal payloads that is the row with the largest page id.
+    """
+    held = rows.select("row", "page", "digest", "n").where(F.col("n") >= least_bytes)
+    last = held.groupBy("digest", "n").agg(
+        F.max(F.struct("page", "row")).alias("last"), F.count(F.lit(1)).alias("rows")
+    ).where("rows > 1").select("digest", "n", F.col("last.row").alias("original"))
+    return held.join(last, ["digest", "n"]).where("row != original").select("row", "original")
 
 
 def write_archives(
@@ -77,46 +82,70 @@ def write_archives(
     html: str = "html",
     date: str = "2027-01-01T00:00:00Z",
     least_revisit_bytes: int = 1000,
-    pages_per_file: int = 500,
+    file_bytes: int = 256 << 20,
 ) -> None:
     """Write ``pages`` as gzip-compressed archives into the new folder ``folder``."""
-    rows = pages.select(
-        column(page).alias("page"), column(url).alias("url"), F.coalesce(column(html), F.lit("")).alias("html")
-    )
-    known = revisits(rows, "page", "html", least_revisit_bytes).withColumnRenamed("page", "revisit")
-    rows = rows.join(known, F.col("page") == F.col("revisit"), "left")
-    capture = _record_id("capture", F.col("page"))
+    spark = pages.sparkSession
+    text = F.coalesce(column(html), F.lit(""))
+    # Numbered rows are written first, so that they keep their numbers whatever is computed again.
+    rows = write_table(pages.select(
+        F.monotonically_increasing_id().alias("row"), column(page).alias("page"), column(url).alias("url"),
+        text.alias("html"), F.sha1(text).alias("digest"), F.octet_length(text).alias("n"),
+    ), f"{run_dir(spark, 'archive_rows')}/rows", "zstd")
+    mean = rows.agg(F.avg("n")).first()[0] or 0
+    rows = rows.join(revisits(rows, least_revisit_bytes), "row", "left")
+    capture = _record_id("capture", folder, F.col("row"))
     seen = F.col("original").isNotNull()
     status = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
-        F.octet_length("html").cast("string"), F.lit("\r\n\r\n"),
+        F.col("n").cast("string"), F.lit("\r\n\r\n"),
     )
     shared = [("WARC-Date", date), ("WARC-Target-URI", F.col("url"))]
     records = F.array(
         _record(
-            "request", _record_id("request", F.col("page")), "application/http;msgtype=request",
+            "request", _record_id("request", folder, F.col("row")), "application/http;msgtype=request",
             F.concat(F.lit("GET / HTTP/1.1\r\n"), _lines(("Referer", F.col("url"))), F.lit("\r\n")),
             *shared, ("WARC-Concurrent-To", capture),
         ),
         _record(
             F.when(seen, "revisit").otherwise("response"), capture, "application/http;msgtype=response",
             F.when(seen, status).otherwise(F.concat(status, "html")),
-            *shared, ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.sha1("html"))),
-            ("WARC-Refers-To", F.when(seen, _record_id("capture", F.col("original")))),
+            *shared, ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
+            ("WARC-Refers-To", F.when(seen, _record_id("capture", folder, F.col("original")))),
         ),
         _record(
-            "metadata", _record_id("metadata", F.col("page")), "application/warc-fields",
+            "metadata", _record_id("metadata", folder, F.col("row")), "application/warc-fields",
             _lines(("pageId", F.col("page"))), *shared, ("WARC-Concurrent-To", capture),
         ),
     )
     (
         rows.select(F.explode(records).alias("value")).write
-        .option("lineSep", "\r\n\r\n").option("compression", "gzip").option("maxRecordsPerFile", 3 * pages_per_file)
+        .option("lineSep", "\r\n\r\n").option("compression", "gzip")
+        .option("maxRecordsPerFile", 3 * max(1, int(file_bytes / (mean + 1000))))
         .text(folder)
     )
 
 
-def parse(stream: io.BufferedIOBase) -> Iterator[dict]:
+class Lines:
+    """Lines that end in a line feed, read like a file."""
+
+    def __init__(self, lines: Iterator[bytes]):
+        self.lines, self.rest = lines, b""
+
+    def readline(self) -> bytes:
+        line, self.rest = self.rest or next(self.lines, b""), b""
+        return line
+
+    def read(self, size: int) -> bytes:
+        parts = []
+        while size and (line := self.readline()):
+            parts.append(line[:size])
+            self.rest = line[size:]
+            size -= len(parts[-1])
+        return b"".join(parts)
+
+
+def parse(stream: Lines) -> Iterator[dict]:
     """The records of one uncompressed archive stream."""
     while line := stream.readline():
         if not line.strip():
@@ -161,21 +190,26 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
             columns = [pa.array([r[n] for r in found], kinds.get(n, pa.string())) for n in names]
             return pa.RecordBatch.from_arrays(columns, names=names)
 
-        for b in batches:
-            for content in b.column(0):
-                held, size = [], 0
-                for record in parse(gzip.GzipFile(fileobj=io.BytesIO(content.as_py()))):
-                    if not payloads:
-                        record["payload"] = None
-                    held.append(record)
-                    size += len(record["head"]) + len(record["payload"] or b"")
-                    if size > 4 << 20:
-                        yield batch(held)
-                        held, size = [], 0
-                yield batch(held)
-
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder)
-    return files.select("content").mapInArrow(rows, RECORDS)
+        lines = (
+            (file, line + b"\n")
+            for b in batches for file, line in zip(b["file"].to_pylist(), b["line"].to_pylist(), strict=True)
+        )
+        for _, own in groupby(lines, key=itemgetter(0)):
+            held, size = [], 0
+            for record in parse(Lines(map(itemgetter(1), own))):
+                if not payloads:
+                    record["payload"] = None
+                held.append(record)
+                size += len(record["head"]) + len(record["payload"] or b"")
+                if size > 4 << 20:
+                    yield batch(held)
+                    held, size = [], 0
+            yield batch(held)
+
+    # Compressed files are not divided, so that a task reads the lines of each one in their order.
+    lines = spark.read.option("lineSep", "\n").option("pathGlobFilter", "*.gz").text(folder)
+    named = lines.select(F.xxhash64("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("line"))
+    return named.mapInArrow(rows, RECORDS)
 
 
 def assemble(records: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 All texts, addresses and dialogues are made up for the tests.
 """
 
+import gzip
 import random
 import zlib
 
@@ -166,3 +167,31 @@ def test_archives_round_trip(spark):
     assert [bytes(got[k].response.payload).decode() for k in (2, 3, 5)] == [page, "short", ""]
     assert got[1].response.target_uri == "http://a/ X: y" and all(c.request for c in captures)
     assert zlib.crc32(bytes(got[2].response.payload)) == zlib.crc32(page.encode())
+
+
+def test_every_row_is_archived_whatever_its_id(spark):
+    page = "<p>same</p>" * 100
+    rows = [(1, "u", page), (1, "u", page), (None, "v", page), (None, None, "short"), (2, "w", "short"), (None, None, None)]
+    folder = f"{run_dir(spark, 'test')}/warc"
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string").repartition(3)
+    warc.write_archives(pages, folder, file_bytes=1)
+    captures = warc.assemble(warc.read_archives(spark, folder)).collect()
+    ids = [(c.metadata.head.partition(": ")[2].strip() or None, c.response.payload_bytes) for c in captures]
+    assert sorted(ids, key=repr) == sorted(
+        [(None if i is None else str(i), len(t or "")) for i, _, t in rows], key=repr)
+    [whole] = [c for c in captures if c.response.type == "response" and c.response.payload_bytes == len(page)]
+    assert whole.metadata.head.strip() == "pageId: 1"
+    assert {c.response.refers_to for c in captures if c.response.type == "revisit"} == {whole.capture_id}
+
+
+def test_archives_with_a_member_per_record_and_broken_ends(spark, tmp_path):
+    def record(n, block):
+        head = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <{n}>\r\nContent-Type: application/http\r\n"
+        return f"{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+    blocks = [b"HTTP/1.1 200 OK\r\n\r\n" + body for body in (b"", b"\n\n", b"\xff\x00 WARC/1.0\r\n", b"x" * 3_000_000 + b"\n" * 50)]
+    whole = b"".join(gzip.compress(record(n, b)) for n, b in enumerate(blocks))
+    (tmp_path / "a.warc.gz").write_bytes(whole + gzip.compress(record(9, blocks[3])[:-1000]))
+    (tmp_path / "b.warc.gz").write_bytes(whole)
+    got = [bytes(r.payload) for r in warc.read_archives(spark, str(tmp_path)).collect() if r.record_id != "<9>"]
+    assert sorted(got) == sorted(2 * [b.partition(b"\r\n\r\n")[2] for b in blocks])
