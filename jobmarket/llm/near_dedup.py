@@ -18,8 +18,9 @@ The similarity estimated from the union of both sketches drops most pairs; the
 others are decided on their full sets. Links are joined into components with
 repeated grouping, never on the driver.
 
-NULL and empty texts have no shingles and are linked with nothing. Rows that
-repeat an id are judged by their own texts; a NULL id forms no component.
+Rows are told apart by id and text together, and every distinct set gets a number
+of its own, so that repeated and NULL ids mix nothing up. NULL and empty texts
+have no shingles and are linked with nothing.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.llm.tasks import WordHashes, annotate, column, ship
@@ -72,7 +73,13 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*arrays, np.zeros(0, np.int64)])))
 
 
-def sketches(docs: DataFrame, id_col: str, text: str, width: int) -> DataFrame:
+def _key(id_col: str, text: str) -> Column:
+    """The id of a row together with a digest of its text; NULL ids come last."""
+    own = column(id_col)
+    return F.struct(own.isNull().alias("unknown"), own.alias("id"), F.unhex(F.md5(column(text))).alias("text"))
+
+
+def sketches(rows: DataFrame, width: int) -> DataFrame:
     """(id, n_shingles, digest, sketch) of every document; the digest names its full set."""
 
     def prepare():
@@ -88,11 +95,10 @@ def sketches(docs: DataFrame, id_col: str, text: str, width: int) -> DataFrame:
 
         return work
 
-    source = docs.select(column(id_col).alias("id"), column(text).alias("text"))
-    return annotate(source, "text", prepare, "n_shingles bigint, digest binary, sketch array<bigint>", ["id"])
+    return annotate(rows, "text", prepare, "n_shingles bigint, digest binary, sketch array<bigint>", ["id"])
 
 
-def full_sets(docs: DataFrame, id_col: str, text: str, width: int) -> DataFrame:
+def full_sets(rows: DataFrame, width: int) -> DataFrame:
     """(id, shingles) with the whole set of each document."""
 
     def prepare():
@@ -103,8 +109,7 @@ def full_sets(docs: DataFrame, id_col: str, text: str, width: int) -> DataFrame:
 
         return work
 
-    source = docs.select(column(id_col).alias("id"), column(text).alias("text"))
-    return annotate(source, "text", prepare, "shingles array<bigint>", ["id"])
+    return annotate(rows, "text", prepare, "shingles array<bigint>", ["id"])
 
 
 def postings(sets: DataFrame, least: float) -> DataFrame:
@@ -112,7 +117,7 @@ def postings(sets: DataFrame, least: float) -> DataFrame:
 
     ``least`` is the share of a sketch that two similar documents have in common.
     """
-    listed = sets.select("id", F.size("sketch").alias("kept"), F.explode("sketch").alias("value"))
+    listed = sets.select(F.col("number").alias("id"), F.size("sketch").alias("kept"), F.explode("sketch").alias("value"))
     shared = listed.groupBy("value").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
     per_doc = (
         listed.join(shared, "value")
@@ -168,14 +173,18 @@ def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(held), F.shiftright(bit, 5) == F.col("word"), "left").withColumn("marked", marked).drop("word", "bits")
 
 
-def _among(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (id, text) whose id is in ``ids``."""
-    return _marked(docs, ids).where("marked").drop("marked").join(ids, "id", "left_semi")
+def _among(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """(id, text) for all numbered ``sets`` (number, key): the number and a text that has the set."""
+    texts = _marked(rows, sets.select(F.col("key").alias("id"))).where("marked")
+    # Rows with the same id and text are one before they are shuffled.
+    return texts.groupBy("id").agg(F.first("text").alias("text")).join(
+        sets.select("number", F.col("key").alias("id")), "id"
+    ).select(F.col("number").alias("id"), "text")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, folder: str, percent: int, full) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, rows: DataFrame, folder: str, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are at least ``percent`` similar."""
-    side = sets.select("id", "n_shingles", "sketch")
+    side = sets.select("number", "n_shingles", "sketch")
     a, b = side.toDF("a", "n_a", "s_a"), side.toDF("b", "n_b", "s_b")
     union = F.slice(F.array_sort(F.array_union("s_a", "s_b")), 1, SKETCH)
     estimate = F.size(F.array_intersect(union, F.array_intersect("s_a", "s_b"))) / F.size(union)
@@ -186,8 +195,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, folder: str,
         .select("a", "b"),
         f"{folder}/likely",
     )
-    needed = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()
-    whole = write_table(full(_among(docs, needed)), f"{folder}/sets")
+    needed = sets.join(likely.select(F.col("a").alias("number")).union(likely.select("b")), "number", "left_semi")
+    whole = write_table(full_sets(_among(rows, needed), width), f"{folder}/sets")
     both = likely.join(whole.toDF("a", "x"), "a").join(whole.toDF("b", "y"), "b")
     common = F.size(F.array_intersect("x", "y"))
     return write_table(
@@ -201,8 +210,10 @@ def _compared(rows: DataFrame, percent: int) -> DataFrame:
     Two similar sets share one of their ``FEW`` smallest hashes, so that rows
     are compared under those; a hash with many holders is cut into blocks, each
     a bounded piece of work. Shingles that no other row has bound the similarity
-    of a row with any other, which settles most pairs by two numbers. Only pairs
-    that are similar leave the join.
+    of a row with any other, which settles most pairs by two numbers. Where even the
+    least such number under a hash leaves a row too different, it is not compared
+    there at all: pages of one template with a part of their own each meet nobody.
+    Only pairs that are similar leave the join.
     """
     single = rows.select("id", F.explode("shingles").alias("s")).groupBy("s").agg(F.min("id").alias("id"), F.count("id").alias("n"))
     own = single.where("n = 1").groupBy("id").agg(F.count("n").cast("int").alias("alone"))
@@ -212,11 +223,15 @@ def _compared(rows: DataFrame, percent: int) -> DataFrame:
     keyed = rows.withColumn("few", F.slice("shingles", 1, FEW)).withColumn("value", F.explode("few"))
     blocks = (
         keyed.groupBy("value")
-        .agg(F.count(F.lit(1)).alias("n"), F.max("outside").alias("open"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .agg(
+            F.count(F.lit(1)).alias("n"), F.max("outside").alias("open"), F.min("component").alias("low"),
+            F.max("component").alias("high"), F.min("alone").alias("least_alone"),
+        )
         .where("open and low != high")
-        .select("value", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+        .select("value", "least_alone", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     )
-    keyed = keyed.join(blocks, "value")
+    alike = 100 * (F.col("size") - F.col("alone")) >= percent * (F.col("size") + F.col("least_alone"))
+    keyed = keyed.join(blocks, "value").where(alike)
     every = keyed.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).alias("y")
     outside = keyed.where("outside").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("x")
     common = F.size(F.array_intersect("x.shingles", "y.shingles"))
@@ -247,24 +262,30 @@ def group(
     similar are linked, directly or through others; ``component_id`` is the
     smallest id of the group and ``kept`` marks that document.
     """
-    spark = docs.sparkSession
-    folder = run_dir(spark, "near_duplicates")
-    every = write_table(sketches(docs, id_col, text, width), f"{folder}/sketches")
+    rows = docs.select(_key(id_col, text).alias("id"), column(text).alias("text"))
+    found = _grouped(rows, run_dir(docs.sparkSession, "near_duplicates"), width, percent)
+    component = F.col("component.id")
+    return found.select(
+        "id.id", "n_shingles", component.alias("component_id"), F.col("id.id").eqNullSafe(component).alias("kept")
+    )
+
+
+def _grouped(rows: DataFrame, folder: str, width: int, percent: int) -> DataFrame:
+    """(id, n_shingles, component) of all ``rows``, the component being the smallest ``id`` in it."""
+    every = write_table(sketches(rows, width), f"{folder}/sketches")
+    # Written with their numbers, which therefore stay as they are.
     sets = write_table(
-        every.where("n_shingles > 0 and id is not null")
+        every.where("n_shingles > 0")
         .groupBy("digest")
-        .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")),
+        .agg(F.min("id").alias("key"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
+        .withColumn("number", F.monotonically_increasing_id()),
         f"{folder}/distinct",
     )
     lists = write_table(postings(sets, percent / 100 - SLACK), f"{folder}/lists")
-    source = docs.select(column(id_col).alias("id"), column(text).alias("text"))
-
-    def full(df: DataFrame) -> DataFrame:
-        return full_sets(df, "id", "text", width)
 
     hubs = lists.groupBy("value").agg(F.min("id").alias("b"))
     first = lists.withColumnRenamed("id", "a").join(hubs, "value").where("a > b").select("a", "b")
-    links = _confirmed(first, sets, source, f"{folder}/first", percent, full)
+    links = _confirmed(first, sets, rows, f"{folder}/first", width, percent)
     grouped = components(links, f"{folder}/first/components")
 
     members = lists.join(grouped, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -278,28 +299,36 @@ def group(
     )
     left = members.join(split, "value").groupBy("id", "component").agg(F.max(F.expr("component != main")).alias("outside"))
     left = write_table(left, f"{folder}/left")
-    whole = write_table(full(_among(source, left.select("id"))), f"{folder}/left_sets")
+    open_sets = sets.join(left.select(F.col("id").alias("number")), "number", "left_semi")
+    whole = write_table(full_sets(_among(rows, open_sets), width), f"{folder}/left_sets")
     more = write_table(_compared(whole.join(left, "id"), percent), f"{folder}/rest")
     grouped = components(links.union(more), f"{folder}/components")
 
-    found = sets.join(grouped, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
-    return every.join(found, "digest", "left").select(
-        "id",
-        "n_shingles",
-        F.coalesce("component", "id").alias("component_id"),
-        F.coalesce(F.col("id") == F.coalesce("component", "id"), F.lit(True)).alias("kept"),
-    )
+    linked = sets.select("digest", "key", F.col("number").alias("id")).join(grouped, "id")
+    least = linked.groupBy("component").agg(F.min("key").alias("least"))
+    named = linked.join(least, "component").select("digest", "least")
+    found = sets.select("digest", "key").join(named, "digest", "left").select("digest", F.coalesce("least", "key").alias("component"))
+    return every.join(found, "digest", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component"))
 
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without those that ``group`` does not keep.
+    """``docs`` with one row of each group of near duplicates, that with the smallest id.
 
-    Only rows that may have to go are shuffled.
+    Rows are judged by id and text: another text under the same id stays, and of
+    rows that repeat both one stays. Only rows that may have to go are shuffled.
     """
-    gone = group(docs, id_col, text, width, percent).where("not kept").select("id").distinct()
-    row = F.struct(*[column(c) for c in docs.columns]).alias("row")
-    marked = _marked(docs.select(column(id_col).alias("id"), row), gone)
-    stay = marked.where("not marked").select("row").union(
-        marked.where("marked").join(gone, "id", "left_anti").select("row")
+    folder = run_dir(docs.sparkSession, "near_duplicates")
+    key = _key(id_col, text).alias("id")
+    grouped = _grouped(docs.select(key, column(text).alias("text")), folder, width, percent)
+    found = write_table(grouped.where("n_shingles > 0"), f"{folder}/found")
+    gone = found.where("id != component").select("id")
+    repeated = found.where("id = component").groupBy("id").count().where("count > 1").select("id")
+    touched = write_table(
+        gone.withColumn("stays", F.lit(False)).distinct().union(repeated.withColumn("stays", F.lit(True))), f"{folder}/touched"
     )
+    row = F.struct(*[column(c) for c in docs.columns]).alias("row")
+    marked = _marked(docs.select(key, row), touched)
+    some = marked.where("marked").join(touched, "id", "left")
+    one = some.where("stays").groupBy("id").agg(F.first("row").alias("row"))
+    stay = marked.where("not marked").select("row").union(some.where("stays is null").select("row")).union(one.select("row"))
     return stay.select("row.*")

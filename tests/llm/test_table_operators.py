@@ -55,6 +55,24 @@ def test_near_duplicates_match_brute_force(spark):
     assert left.columns == ["doc_id", "text", "id"]
 
 
+def test_rows_with_repeated_or_missing_ids_are_judged_by_their_texts(spark):
+    def words(start, edit=""):
+        return " ".join([*(f"w{i}" for i in range(start, start + 100)), edit])
+
+    rows = [
+        (1, words(0)), (2, words(0, "edit")), (2, words(500)), (3, words(900)), (3, words(900)), (None, words(1300)),
+        (None, words(1300)), (None, words(1300, "x")), (None, words(1700)), (4, None), (4, None), (None, ""),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    left = near_dedup.drop_duplicates(docs).collect()
+    kept = [rows[0], rows[2], rows[3], rows[8], rows[9], rows[10], rows[11]]
+    texts = [r.text for r in left if (r.text or "").startswith("w1300")]
+    assert len(texts) == 1 and texts[0] in {words(1300), words(1300, "x")}
+    assert sorted(map(repr, ((r.doc_id, r.text) for r in left if r.text not in texts or not texts[0]))) == sorted(map(repr, kept))
+    found = near_dedup.group(docs)
+    assert sorted((r.component_id or -1 for r in found.collect())) == sorted([1, 1, 2, 3, 3, -1, -1, -1, -1, 4, 4, -1])
+
+
 def test_similar_documents_with_unlike_sketches_are_linked(spark):
     # 15 of the 32 smallest hashes stand in one document only, and none of the other 168.
     words = sorted((f"w{i}" for i in range(200)), key=lambda w: near_dedup.shingles([w.encode()], 1, WordHashes())[0][0])
