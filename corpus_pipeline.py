@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmarket.llm import bpe, decontaminate, language, near_dedup, repetition
@@ -18,23 +18,36 @@ from jobmarket.llm.queries import held_out
 from jobmarket.storage import read_table, run_dir, write_table
 
 
-def _kept(docs: DataFrame, judge: Callable[[DataFrame, str], DataFrame], condition: str) -> DataFrame:
+def _kept(
+    docs: DataFrame, judge: Callable[[DataFrame, str], DataFrame], condition: Column | str, completed: dict[str, str] | None = None
+) -> DataFrame:
     """The rows of ``docs`` that meet ``condition`` on what ``judge`` (rows, text column) adds to them.
 
-    Meanwhile the columns have other names, so that none is taken for an added one.
+    Meanwhile the columns have other names, so that none is taken for an added
+    one. ``completed`` names columns whose NULLs take the value of an added one.
     """
-    own = [f"own_{i}" for i in range(len(docs.columns))]
-    text = own[[c.lower() for c in docs.columns].index("text")]
-    return judge(docs.toDF(*own), text).where(condition).select(own).toDF(*docs.columns)
+    own = {c: f"own_{i}" for i, c in enumerate(docs.columns)}
+    text = next(name for c, name in own.items() if c.lower() == "text")
+    found = judge(docs.toDF(*own.values()), text).where(condition)
+    added = completed or {}
+    return found.select(*[F.coalesce(n, added[c]) if c in added else n for c, n in own.items()]).toDF(*own)
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: no text, no letters."""
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, wanted: list[str] | None = None, least_share: float = 0.5
+) -> DataFrame:
+    """Keep documents that are mostly in one of the ``wanted`` languages (default: all that labels name).
+
+    A document goes if that language has less than ``least_share`` of its words,
+    as in lists of translations, or if it has no letters. Documents without a
+    language label take the language found.
+    """
     model = language.train(docs.where(~held_out()))
     if not model.languages:
         # Without labels no language is known, which says nothing against a text.
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return _kept(docs, lambda rows, text: language.identify(rows, model, text), "lang_pred != 'und'")
+    good = F.col("lang_pred").isin(wanted or model.languages) & (F.col("score") >= least_share)
+    return _kept(docs, lambda rows, text: language.identify(rows, model, text), good, {"lang": "lang_pred"})
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
