@@ -19,6 +19,19 @@ def test_texts_stay_when_no_language_is_labelled(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 2, 6]
 
 
+def test_texts_in_other_languages_or_in_many_go(spark):
+    words = {"xx": "kala mato suki rano tilu", "yy": "brecht stolf drung knapf schern", "zz": "oué aïba éçou ôma ùnea"}
+    rows = [(i, f"{words[g]} " * (5 + i % 3), g) for i, g in enumerate(list(words) * 30)]
+    fresh = [(900, words["xx"] * 4, None), (901, words["yy"] * 4, None), (902, " ".join(words.values()), None), (903, "12 !?", None)]
+    docs = spark.createDataFrame(rows + fresh, "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "", wanted=["xx", "zz"])
+    assert {r.doc_id: r.lang for r in kept.where("doc_id >= 900").collect()} == {900: "xx"}
+    assert {r.lang for r in kept.collect()} == {"xx", "zz"}
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert {r.doc_id: r.lang for r in kept.where("doc_id >= 900").collect()} == {900: "xx", 901: "yy"}
+    assert kept.count() == len(rows) + 2
+
+
 @pytest.mark.parametrize("stage", [s for name, s in corpus_pipeline.STAGES if name != "tokens"])
 def test_stages_pass_on_columns_named_like_their_own(spark, stage):
     names = ["score", "languages", "lang_pred", "kept", "n_words", "item_ids", "id", "row", "own_0", "a.b"]
