@@ -24,6 +24,43 @@ ship(__name__)
 SPACE = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
 CONTINUATION = bytes(range(0x80, 0xC0))  # second and later bytes of a UTF-8 character
+# Two sums modulo these primes tell passages apart: unequal ones agree once in 10**18 comparisons.
+PRIMES = (2_147_483_647, 2_147_483_629)
+PAIRS = 1 << 20  # passages compared at once
+
+
+def prefix_sums(words: np.ndarray, prime: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of a base and the sums of all words before each place, weighted by them, modulo ``prime``."""
+    base = 1_000_003
+    powers = np.ones(1, np.uint32)
+    while len(powers) <= len(words):
+        more = powers * np.uint64(pow(base, len(powers), prime)) % np.uint64(prime)
+        powers = np.concatenate([powers, more.astype(np.uint32)])
+    weighted = (words.astype(np.uint64) + np.uint64(1)) * powers[:len(words)] % np.uint64(prime)
+    sums = np.cumsum(weighted, out=weighted) % np.uint64(prime)
+    return powers, np.concatenate([[0], sums]).astype(np.uint32)
+
+
+def common_prefixes(words: np.ndarray, left: np.ndarray, right: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """How many words from ``left`` and from ``right`` on are equal, at most up to ``last`` of each."""
+    tables = [(np.uint64(p), *prefix_sums(words, p)) for p in PRIMES]
+    out = np.zeros(len(left), np.int32)
+    for i in range(0, len(left), PAIRS):
+        a, b = np.minimum(left[i:i + PAIRS], right[i:i + PAIRS]), np.maximum(left[i:i + PAIRS], right[i:i + PAIRS])
+        most = np.minimum(last[a] - a, last[b] - b).astype(np.int64)
+        common = np.zeros(len(a), np.int64)
+        for k in range(int(most.max(initial=0)).bit_length() - 1, -1, -1):
+            longer = common + (1 << k)
+            same = longer <= most
+            longer = np.minimum(longer, most)
+            for prime, powers, sums in tables:
+                first, second = (
+                    (sums[x + longer].astype(np.uint64) + prime - sums[x]) % prime for x in (a, b)
+                )
+                same &= first * powers[b - a] % prime == second
+            common[same] = longer[same]
+        out[i:i + PAIRS] = common
+    return out
 
 
 def longest_repeats(words: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -34,47 +71,45 @@ def longest_repeats(words: np.ndarray, text: np.ndarray) -> np.ndarray:
     n = len(words)
     if n == 0:
         return np.zeros(0, np.int64)
-    last = np.searchsorted(text, text, side="right")  # end of each word's text
+    # Places fit 32 bits; only sort keys need 64. What a step is done with is given back at once.
+    ends = np.searchsorted(text, np.arange(int(text[-1]) + 1), side="right").astype(np.int32)
+    last = ends[text]  # end of each word's text
     # Groups of suffixes that agree so far are numbered by their place in the array.
     key = text.astype(np.int64) << 32 | words
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key, kind="stable").astype(np.int32)
     fresh = np.diff(key[order], prepend=-1) != 0
-    group = np.maximum.accumulate(np.where(fresh, np.arange(n), 0))
-    rank = np.empty(n, np.int64)
-    rank[order] = group
-    levels = [rank]
-    single = fresh & np.append(fresh[1:], True)
-    open_ = order[~single]
+    del key
+    rank = np.empty(n, np.int32)
+    rank[order] = np.maximum.accumulate(np.where(fresh, np.arange(n, dtype=np.int32), 0))
+    open_ = order[~(fresh & np.append(fresh[1:], True))]
+    del order
     step = 1
     while len(open_):
-        after = open_ + step
+        after = open_ + np.int32(step)
         inside = after < last[open_]
-        following = np.where(inside, rank[np.minimum(after, n - 1)] + 1, 0)
-        key = rank[open_] << 32 | following
-        order = np.argsort(key, kind="stable")
+        key = rank[open_].astype(np.int64) << 32
+        key |= np.where(inside, rank[np.minimum(after, n - 1)] + 1, 0)
+        del after, inside
+        order = np.argsort(key, kind="stable").astype(np.int32)
         key, open_ = key[order], open_[order]
-        old = key >> 32
-        place = np.arange(len(key))
-        first = np.maximum.accumulate(np.where(np.diff(old, prepend=-1) != 0, place, 0))
+        del order
         fresh = np.diff(key, prepend=-1) != 0
-        start = np.maximum.accumulate(np.where(fresh, place, 0))
-        rank = rank.copy()
-        rank[open_] = old + start - first
-        levels.append(rank)
+        old = (key >> 32).astype(np.int32)
+        del key
+        place = np.arange(len(old), dtype=np.int32)
+        first = np.maximum.accumulate(np.where(np.diff(old, prepend=-1) != 0, place, 0))
+        rank[open_] = old + np.maximum.accumulate(np.where(fresh, place, 0)) - first
+        del old, place, first
         open_ = open_[~(fresh & np.append(fresh[1:], True))]
         step *= 2
-    suffixes = np.empty(n, np.int64)
-    suffixes[rank] = np.arange(n)
-    # Common prefix of neighbours: the largest steps at which both still agree.
-    same = np.flatnonzero(levels[0][suffixes[:-1]] == levels[0][suffixes[1:]])
-    left, right = suffixes[same], suffixes[same + 1]
-    common = np.zeros(len(same), np.int64)
-    for k in range(len(levels) - 1, -1, -1):
-        a, b = left + common, right + common
-        inside = (a < last[left]) & (b < last[right])
-        a, b = np.minimum(a, n - 1), np.minimum(b, n - 1)
-        common += np.where(inside & (levels[k][a] == levels[k][b]), 1 << k, 0)
-    longest = np.zeros(n, np.int64)
+    suffixes = np.empty(n, np.int32)
+    suffixes[rank] = np.arange(n, dtype=np.int32)
+    del rank
+    left, right = suffixes[:-1], suffixes[1:]
+    same = (words[left] == words[right]) & (text[left] == text[right])
+    left, right = left[same], right[same]
+    common = common_prefixes(words, left, right, last)
+    longest = np.zeros(n, np.int32)
     np.maximum.at(longest, left, common)
     np.maximum.at(longest, right, common)
     return longest
@@ -95,9 +130,10 @@ def measure(texts: list[bytes], passage: int) -> dict[str, np.ndarray]:
     n_words = np.array([len(w) for w in split], np.int64)
     numbers: dict[bytes, int] = {}
     flat = np.fromiter(
-        (numbers.setdefault(w, len(numbers)) for words in split for w in words), np.int64, int(n_words.sum())
+        (numbers.setdefault(w, len(numbers)) for words in split for w in words), np.int32, int(n_words.sum())
     )
-    text = np.repeat(np.arange(len(texts)), n_words)
+    del split
+    text = np.repeat(np.arange(len(texts), dtype=np.int32), n_words)
     longest = longest_repeats(flat, text)
     lines = [[x for x in t.split(b"\n") if x.strip(SPACE)] for t in texts]
 
