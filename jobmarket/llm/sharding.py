@@ -2,10 +2,12 @@
 
 Documents are ordered by a 63-bit key: a hash of the text, then a hash of the
 id. Equal texts are therefore neighbours and stay in one shard, unless their
-group is so large that it has to be divided. The cuts between shards are found
-by counting: bytes and rows are summed per range of keys, and only the ranges
-that hold a wanted cut and are still too coarse are counted again in finer
-steps. Rows then move once, to the range they belong to, where they are numbered.
+group is more than a tenth of a shard and a cut falls into it. The cuts between
+shards are found by counting: bytes are summed per range of keys, and only the
+ranges that hold a wanted cut and are still too coarse are counted again in finer
+steps. The driver so receives some ten thousand ranges at most, whatever the
+number of rows. Places in a shard are numbered on a table of keys alone; the
+documents move once, to their key.
 
 A row's size is the UTF-8 length of its text (NULL: none) plus 8 bytes. Cuts are
 exact to ``tolerance`` of a shard or to one row, whichever is more; rows that
@@ -27,6 +29,7 @@ from jobmarket.storage import run_dir, write_table
 STEPS = (13, 9, 9, 9, 8, 8, 7)
 BITS = sum(STEPS)
 TEXT_BITS = 40
+TEXT_STEPS = 4  # steps that cover the bits of the text
 
 
 @dataclass(order=True)
@@ -56,12 +59,12 @@ def _count(rows: DataFrame, depth: int, within: list[int] | None) -> list[Range]
     return [Range(p << shift, depth, p, size, n) for p, size, n in found]
 
 
-def histogram(rows: DataFrame, shards: int, tolerance: float, most_rows: int) -> list[Range]:
+def histogram(rows: DataFrame, shards: int, tolerance: float, group_tolerance: float) -> list[Range]:
     """Ranges of (key, size) rows in ascending order, fine enough to cut at their borders.
 
     Every round counts at most a few hundred ranges for each one refined; a range
     is refined while a wanted cut falls inside it and it is larger than
-    ``tolerance`` of a shard, or while it has more than ``most_rows`` rows.
+    ``tolerance`` of a shard, or ``group_tolerance`` if it is one group of equal texts.
     """
     ranges = sorted(_count(rows, 1, None))
     total = sum(r.size for r in ranges)
@@ -70,7 +73,8 @@ def histogram(rows: DataFrame, shards: int, tolerance: float, most_rows: int) ->
         for r in ranges:
             # Numbers of the cuts before and after this range differ if one lies inside.
             cut = below * shards // total != (below + r.size - 1) * shards // total
-            if r.depth == depth and r.rows > 1 and (r.rows > most_rows or cut and r.size * shards > tolerance * total):
+            least = tolerance if depth < TEXT_STEPS else group_tolerance
+            if r.depth == depth and r.rows > 1 and cut and r.size * shards > least * total:
                 coarse.append(r)
             below += r.size
         if not coarse:
@@ -87,7 +91,7 @@ def shard(
     id_col: str = "doc_id",
     text: str = "text",
     tolerance: float = 0.01,
-    most_rows: int = 1_000_000,
+    group_tolerance: float = 0.1,
 ) -> DataFrame:
     """Add ``shard`` (from 0), ``slot`` (place in the shard, from 0 without gaps) and ``size``.
 
@@ -95,10 +99,10 @@ def shard(
     """
     spark = docs.sparkSession
     size = F.coalesce(F.octet_length(column(text).cast("string")), F.lit(0)).cast("bigint") + 8
-    key, start = unused(docs, "order_key"), unused(docs, "range_start")
+    key, start = unused(docs, "order_key"), unused(docs, "first_slot")
     keyed = docs.drop("shard", "slot", "size").withColumns({"size": size, key: order_key(column(text), column(id_col))})
     small = write_table(keyed.select(F.col(key).alias("key"), "size"), f"{run_dir(spark, 'shards')}/keys")
-    ranges = histogram(small, shards, tolerance, most_rows)
+    ranges = histogram(small, shards, tolerance, group_tolerance)
 
     # Each wanted cut moves to the nearest border between two ranges.
     borders = [0]
@@ -116,24 +120,26 @@ def shard(
             number, slot = number + 1, 0
         places.append((r.depth, r.prefix, r.start, number, slot))
         slot += r.rows
-    # A few thousand ranges, whatever the number of rows.
+    if not places:
+        return keyed.drop(key).withColumns({"shard": F.lit(None).cast("int"), "slot": F.lit(None).cast("bigint")})
     table = spark.createDataFrame(places, "depth int, prefix bigint, start bigint, shard int, first bigint")
-    found = None
+    keys, found = small.groupBy("key").agg(F.count("size").alias("rows")), []
     for depth in sorted({p[0] for p in places}):
         shift = BITS - sum(STEPS[:depth])
-        at_depth = table.where(F.col("depth") == depth).select(
-            F.col("prefix").alias(f"{key}_{depth}"), F.struct("start", "shard", "first").alias(f"{start}_{depth}")
-        )
-        keyed = keyed.withColumn(f"{key}_{depth}", F.shiftright(key, shift)).join(
-            F.broadcast(at_depth), f"{key}_{depth}", "left"
-        ).drop(f"{key}_{depth}")
-        found = [*(found or []), f"{start}_{depth}"]
-    if not found:
-        return keyed.drop(key).withColumns({"shard": F.lit(None).cast("int"), "slot": F.lit(None).cast("bigint")})
-    keyed = keyed.withColumn(start, F.coalesce(*[F.col(c) for c in found])).drop(*found)
-    within = Window.partitionBy(f"{start}.start").orderBy(key, column(id_col))
+        at_depth = table.where(F.col("depth") == depth).select("prefix", F.struct("start", "shard", "first").alias(f"at_{depth}"))
+        keys = keys.withColumn("prefix", F.shiftright("key", shift)).join(F.broadcast(at_depth), "prefix", "left").drop("prefix")
+        found.append(f"at_{depth}")
+    # Places of each key, counted within its range on keys alone.
+    before = Window.partitionBy("range.start").orderBy("key")
+    keys = keys.select("key", "rows", F.coalesce(*found).alias("range"))
+    numbered = keys.select(
+        F.col("key").alias(key), F.col("range.shard").alias("shard"),
+        (F.col("range.first") + F.sum("rows").over(before) - F.col("rows")).alias(start),
+    )
+    # Rows share a key only if they repeat both text and id.
+    same = Window.partitionBy(key).orderBy(column(id_col))
     return (
-        keyed.withColumn("slot", F.col(f"{start}.first") + F.row_number().over(within) - 1)
-        .withColumn("shard", F.col(f"{start}.shard"))
+        keyed.join(numbered, key)
+        .withColumn("slot", F.col(start) + F.row_number().over(same) - 1)
         .drop(key, start)
     )

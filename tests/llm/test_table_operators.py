@@ -109,6 +109,18 @@ def test_shards_are_even_whole_and_numbered(spark):
     assert sharding.shard(docs.limit(0), 7).count() == 0
 
 
+def test_small_groups_of_equal_texts_stay_together(spark):
+    rows = [(10 * i + k, f"text {i} " * 20) for i in range(300) for k in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    places = {}
+    for r in sharding.shard(docs, 24).collect():
+        places.setdefault(r.text, []).append((r.shard, r.slot))
+    # Fifty documents a shard: a group of four is 8 % of one.
+    for group in places.values():
+        first = min(group)
+        assert sorted(group) == [(first[0], first[1] + k) for k in range(4)]
+
+
 RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("block", "spam.org")]
 
 
