@@ -273,11 +273,13 @@ def group(
 def _grouped(rows: DataFrame, folder: str, width: int, percent: int) -> DataFrame:
     """(id, n_shingles, component) of all ``rows``, the component being the smallest ``id`` in it."""
     every = write_table(sketches(rows, width), f"{folder}/sketches")
-    # Written with their numbers, which therefore stay as they are.
+    # Numbered in the order of their ids, so that others are compared with the first of them, which
+    # copies mostly stem from. They are written with their numbers, which therefore stay as they are.
     sets = write_table(
         every.where("n_shingles > 0")
         .groupBy("digest")
         .agg(F.min("id").alias("key"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
+        .orderBy("key")
         .withColumn("number", F.monotonically_increasing_id()),
         f"{folder}/distinct",
     )
