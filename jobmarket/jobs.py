@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmarket import enrich
+from jobmarket import enrich, observatory
 from jobmarket.functions import json as J
 from jobmarket.functions.codes import (
     contract_code as contract_code_of,
@@ -430,3 +430,16 @@ def missing_skills(spark: SparkSession, root: str) -> DataFrame:
 def detect_rome(spark: SparkSession, root: str) -> DataFrame:
     return enrich.detect_rome(_t(spark, root, "web_offres"), _t(spark, root, "offres"))
 
+
+
+def open_offers(spark: SparkSession, root: str) -> DataFrame:
+    return observatory.open_offers(_t(spark, root, "offer_responses"))
+
+
+def occupation_bridges(spark: SparkSession, root: str) -> DataFrame:
+    return observatory.occupation_bridges(_t(spark, root, "annonces_api"), _t(spark, root, "competences_referentiel"))
+
+
+def skills_observatory(spark: SparkSession, root: str) -> DataFrame:
+    tables = ("annonces_api", "annonces_web", "registre_entreprises", "competences_referentiel", "raw_stat_acces_emploi")
+    return observatory.skills_observatory(*[_t(spark, root, t) for t in tables], run_dir(spark, "skills_observatory"))
