@@ -84,3 +84,19 @@ def test_selected_texts(spark):
     parts = read(spark, page("<ul class='x'><li>one  two</li></ul><a href='h'>t</a>"), item=(".x li", None), link=("a", "href"))
     assert pages.select_text(parts, "item").first().value == "one two"
     assert pages.select_text(parts, "link").first().value == "h"
+
+
+def test_meta_tags_by_name_before_property(spark):
+    both = "<meta property='description' content='by property'><meta name='description' content=' by\u00a0 name '>"
+    metas = [both, "<meta property='description' content='only'>", "<meta name='description' content=' '>", "<p>none</p>"]
+    got = pages.extract_meta(read(spark, *map(page, metas))).orderBy("page_id").collect()
+    assert [r.value for r in got] == ["by name", "only", None, None]
+
+
+def test_salary_labels_that_say_nothing_are_skipped(spark):
+    def item(label):
+        return f"<div class='offer-card__datas-item'><i class='uimm-icon salaire'></i>{label}</div>"
+
+    shown = [item("Selon profil") + item("2 100 \u20ac brut"), item(" "), item("selon profil"), item("12 \u20ac / h") + item("13 \u20ac")]
+    got = pages.extract_salary_label(read(spark, *map(page, shown))).orderBy("page_id").collect()
+    assert [r.salaire_libelle for r in got] == ["2 100 \u20ac brut", None, None, "12 \u20ac / h"]
