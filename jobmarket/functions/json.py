@@ -22,10 +22,11 @@ def parse(text: Column | str) -> Column:
     """Parse JSON text into a variant; NULL when the text is not exactly one JSON value.
 
     The parser stops after the first value it reads, so the text is read as the
-    first of two array elements: anything after it moves or hides the second.
+    first of two array elements: anything after it moves or hides the second,
+    a checksum of the text that the text itself cannot foresee.
     """
-    end = "\x01"
-    pair = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(',"\\u0001"]')))
+    end = F.md5(_col(text))
+    pair = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(',"'), end, F.lit('"]')))
 
     def only(v: Column) -> Column:
         second = F.try_variant_get(v, "$[1]", "string")
@@ -82,6 +83,42 @@ def is_number(t: Column) -> Column:
     return t.isin(*INTEGER_KINDS) | t.startswith("DECIMAL") | (t == "DOUBLE")
 
 
+def type_name(v: Column) -> Column:
+    """What JSON calls the type of a variant: string, number, boolean, object, array or null."""
+    t = kind(v)
+    return (
+        F.when(is_number(t), "number")
+        .when(t == "VOID", "null")
+        .otherwise(F.lower(F.regexp_extract(t, "^[A-Z]+", 0)))
+    )
+
+
+def paths(v: Column) -> Column:
+    """The distinct (path, json_type) of all values in a variant object.
+
+    Keys of nested objects are joined by '.'; lists are not entered. Each step
+    opens the objects that the step before it found, and an object is nested no
+    deeper than its type names objects.
+    """
+    layout = "array<struct<path: string, json_type: string, value: variant>>"
+    root = F.array(F.struct(F.lit(None).cast("string").alias("path"), F.lit("object").alias("json_type"), v.alias("value")))
+
+    def inside(found: Column) -> Column:
+        entries = F.map_entries(F.try_variant_get(found.value, "$", "map<string,variant>"))
+        return F.transform(entries, lambda e: F.struct(
+            F.concat_ws(".", found.path, e.key).alias("path"), type_name(e.value).alias("json_type"), e.value.alias("value")
+        ))
+
+    def step(state: Column, _: Column) -> Column:
+        found = F.flatten(F.transform(F.filter(state.open, lambda x: x.json_type == "object"), inside))
+        seen = F.concat(state.seen, F.transform(found, lambda x: F.struct(x.path.alias("path"), x.json_type.alias("json_type"))))
+        return F.struct(seen.alias("seen"), found.cast(layout).alias("open"))
+
+    start = F.struct(F.array().cast("array<struct<path: string, json_type: string>>").alias("seen"), root.cast(layout).alias("open"))
+    depth = F.regexp_count(kind(v), F.lit("OBJECT<"))
+    return F.array_distinct(F.aggregate(F.sequence(F.lit(1), F.greatest(depth, F.lit(1))), start, step, lambda s: s.seen))
+
+
 def as_text(v: Column) -> Column:
     """Text of a variant string; NULL for any other kind."""
     return F.when(kind(v) == "STRING", F.variant_get(v, "$", "string"))

@@ -125,6 +125,10 @@ def ingest_api_offers(spark: SparkSession, root: str) -> DataFrame:
     return load.table
 
 
+def payload_profile(spark: SparkSession, root: str) -> DataFrame:
+    return offers.payload_profile(_t(spark, root, "offer_responses"))
+
+
 def offer_history(spark: SparkSession, root: str) -> DataFrame:
     return api_offers.offer_history(_t(spark, root, "offer_responses"))
 

@@ -163,3 +163,18 @@ def validate_offers(elements: DataFrame) -> DataFrame:
 def normalize_offers(elements: DataFrame) -> DataFrame:
     """The 23 stored offer columns for each valid element, with its arrival keys."""
     return checked_offers(elements).where("valid").select(*ELEMENT_KEYS, *NORMALIZED_COLUMNS)
+
+
+def payload_profile(responses: DataFrame) -> DataFrame:
+    """Which fields the offers arrive with, of which JSON types, how often and in which deliveries.
+
+    ``is_known`` tells fields of the offer model from others, so that a renamed
+    or retyped field shows before validation rejects offers for it.
+    """
+    objects = offer_elements(responses).where(J.is_object(F.col("offer")))
+    fields = objects.select("batch_id", F.inline(J.paths(F.col("offer"))))
+    known = [key for f in OFFER_FIELDS for key in (f.key, f.alias) if key]
+    return fields.groupBy("path", "json_type").agg(
+        F.count(F.lit(1)).alias("n_offers"),
+        F.min("batch_id").alias("first_batch_id"), F.max("batch_id").alias("last_batch_id"),
+    ).withColumn("is_known", F.substring_index("path", ".", 1).isin(known))

@@ -8,7 +8,7 @@ from jobmarket.functions import parse_timestamp, territory_type
 from jobmarket.operators.reports import salary_histogram
 
 
-@pytest.mark.parametrize("text", ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},', '{"a":1}]', "1,2", "", " ", '{"a":', None])
+@pytest.mark.parametrize("text", ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},', '{"a":1}]', "1,2", '{"a":1},"\\u0001"] x', "", " ", '{"a":', None])
 def test_text_that_is_not_one_json_value(spark, text):
     assert spark.createDataFrame([(text,)], "t string").select(J.parse("t").isNull()).first()[0]
 
