@@ -42,7 +42,7 @@ SKETCH = 32
 FEW = 10
 # How far the sketches of two similar documents may fall short of the wanted similarity.
 SLACK = 0.45
-BLOCK = 4000
+BLOCK = 1000
 FILTER_BITS = 1 << 22
 
 
