@@ -16,7 +16,9 @@ overlaps come from those lists alone:
 
 The similarity estimated from the union of both sketches drops most pairs; the
 others are decided on their full sets. Links are joined into components with
-repeated grouping, never on the driver.
+repeated grouping, never on the driver. Whatever grows with the documents is
+joined by sorting both sides: Spark guesses sizes from packed columns, and would
+send lists many times that size through the driver.
 
 Rows are told apart by id and text together, and every distinct set gets a number
 of its own, so that repeated and NULL ids mix nothing up. NULL and empty texts
@@ -120,7 +122,7 @@ def postings(sets: DataFrame, least: float) -> DataFrame:
     listed = sets.select(F.col("number").alias("id"), F.size("sketch").alias("kept"), F.explode("sketch").alias("value"))
     shared = listed.groupBy("value").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
     per_doc = (
-        listed.join(shared, "value")
+        listed.join(shared.hint("merge"), "value")
         .groupBy("id", "kept")
         .agg(F.array_sort(F.collect_list(F.struct("holders", "value"))).alias("values"))
     )
@@ -134,7 +136,7 @@ def _stars(links: DataFrame, large: bool) -> DataFrame:
     if large:
         links = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = links.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
-    hung = links.join(least, "a")
+    hung = links.join(least.hint("merge"), "a")
     if large:
         return hung.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
     return hung.select("b", "low").union(least.select("a", "low")).toDF("a", "b").where("a > b").distinct()
@@ -178,13 +180,13 @@ def _among(rows: DataFrame, sets: DataFrame) -> DataFrame:
     texts = _marked(rows, sets.select(F.col("key").alias("id"))).where("marked")
     # Rows with the same id and text are one before they are shuffled.
     return texts.groupBy("id").agg(F.first("text").alias("text")).join(
-        sets.select("number", F.col("key").alias("id")), "id"
+        sets.select("number", F.col("key").alias("id")).hint("merge"), "id"
     ).select(F.col("number").alias("id"), "text")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, rows: DataFrame, folder: str, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are at least ``percent`` similar."""
-    side = sets.select("number", "n_shingles", "sketch")
+    side = sets.select("number", "n_shingles", "sketch").hint("merge")
     a, b = side.toDF("a", "n_a", "s_a"), side.toDF("b", "n_b", "s_b")
     union = F.slice(F.array_sort(F.array_union("s_a", "s_b")), 1, SKETCH)
     estimate = F.size(F.array_intersect(union, F.array_intersect("s_a", "s_b"))) / F.size(union)
@@ -195,8 +197,9 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, rows: DataFrame, folder: str,
         .select("a", "b"),
         f"{folder}/likely",
     )
-    needed = sets.join(likely.select(F.col("a").alias("number")).union(likely.select("b")), "number", "left_semi")
-    whole = write_table(full_sets(_among(rows, needed), width), f"{folder}/sets")
+    ends = likely.select(F.col("a").alias("number")).union(likely.select("b"))
+    needed = sets.join(ends.hint("merge"), "number", "left_semi")
+    whole = write_table(full_sets(_among(rows, needed), width), f"{folder}/sets").hint("merge")
     both = likely.join(whole.toDF("a", "x"), "a").join(whole.toDF("b", "y"), "b")
     common = F.size(F.array_intersect("x", "y"))
     return write_table(
@@ -217,7 +220,7 @@ def _compared(rows: DataFrame, percent: int) -> DataFrame:
     """
     single = rows.select("id", F.explode("shingles").alias("s")).groupBy("s").agg(F.min("id").alias("id"), F.count("id").alias("n"))
     own = single.where("n = 1").groupBy("id").agg(F.count("n").cast("int").alias("alone"))
-    rows = rows.join(own, "id", "left").withColumn("alone", F.coalesce("alone", F.lit(0)))
+    rows = rows.join(own.hint("merge"), "id", "left").withColumn("alone", F.coalesce("alone", F.lit(0)))
     # A row with too many shingles of its own is similar to no other.
     rows = rows.withColumn("size", F.size("shingles")).where(100 * (F.col("size") - F.col("alone")) >= percent * F.col("size"))
     keyed = rows.withColumn("few", F.slice("shingles", 1, FEW)).withColumn("value", F.explode("few"))
@@ -231,13 +234,13 @@ def _compared(rows: DataFrame, percent: int) -> DataFrame:
         .select("value", "least_alone", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     )
     alike = 100 * (F.col("size") - F.col("alone")) >= percent * (F.col("size") + F.col("least_alone"))
-    keyed = keyed.join(blocks, "value").where(alike)
+    keyed = keyed.join(blocks.hint("merge"), "value").where(alike)
     every = keyed.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).alias("y")
     outside = keyed.where("outside").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("x")
     common = F.size(F.array_intersect("x.shingles", "y.shingles"))
     n_x, n_y, own_x, own_y = (F.col(c) for c in ("x.size", "y.size", "x.alone", "y.alone"))
     return outside.join(
-        every,
+        every.hint("merge"),
         (F.col("x.value") == F.col("y.value"))
         & (F.col("x.block") == F.col("y.block"))
         & (F.col("x.component") != F.col("y.component"))
@@ -286,11 +289,11 @@ def _grouped(rows: DataFrame, folder: str, width: int, percent: int) -> DataFram
     lists = write_table(postings(sets, percent / 100 - SLACK), f"{folder}/lists")
 
     hubs = lists.groupBy("value").agg(F.min("id").alias("b"))
-    first = lists.withColumnRenamed("id", "a").join(hubs, "value").where("a > b").select("a", "b")
+    first = lists.withColumnRenamed("id", "a").join(hubs.hint("merge"), "value").where("a > b").select("a", "b")
     links = _confirmed(first, sets, rows, f"{folder}/first", width, percent)
     grouped = components(links, f"{folder}/first/components")
 
-    members = lists.join(grouped, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    members = lists.join(grouped.hint("merge"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     members = write_table(members, f"{folder}/members")
     split = (
         members.groupBy("value", "component")
@@ -299,18 +302,18 @@ def _grouped(rows: DataFrame, folder: str, width: int, percent: int) -> DataFram
         .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("parts"))
         .where("parts > 1 and n > 2")
     )
-    left = members.join(split, "value").groupBy("id", "component").agg(F.max(F.expr("component != main")).alias("outside"))
+    left = members.join(split.hint("merge"), "value").groupBy("id", "component").agg(F.max(F.expr("component != main")).alias("outside"))
     left = write_table(left, f"{folder}/left")
-    open_sets = sets.join(left.select(F.col("id").alias("number")), "number", "left_semi")
+    open_sets = sets.join(left.select(F.col("id").alias("number")).hint("merge"), "number", "left_semi")
     whole = write_table(full_sets(_among(rows, open_sets), width), f"{folder}/left_sets")
-    more = write_table(_compared(whole.join(left, "id"), percent), f"{folder}/rest")
+    more = write_table(_compared(whole.join(left.hint("merge"), "id"), percent), f"{folder}/rest")
     grouped = components(links.union(more), f"{folder}/components")
 
-    linked = sets.select("digest", "key", F.col("number").alias("id")).join(grouped, "id")
+    linked = sets.select("digest", "key", F.col("number").alias("id")).join(grouped.hint("merge"), "id")
     least = linked.groupBy("component").agg(F.min("key").alias("least"))
-    named = linked.join(least, "component").select("digest", "least")
-    found = sets.select("digest", "key").join(named, "digest", "left").select("digest", F.coalesce("least", "key").alias("component"))
-    return every.join(found, "digest", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component"))
+    named = linked.join(least.hint("merge"), "component").select("digest", "least")
+    found = sets.select("digest", "key").join(named.hint("merge"), "digest", "left").select("digest", F.coalesce("least", "key").alias("component"))
+    return every.join(found.hint("merge"), "digest", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component"))
 
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:

@@ -55,6 +55,14 @@ def test_near_duplicates_match_brute_force(spark):
     assert left.columns == ["doc_id", "text", "id"]
 
 
+def test_lists_of_documents_are_joined_without_passing_through_the_driver(spark, capsys):
+    docs = spark.createDataFrame([(i, f"one two three four five {i % 3}") for i in range(9)], "doc_id bigint, text string")
+    near_dedup.postings(spark.createDataFrame([(1, [1, 2]), (2, [1, 3])], "number bigint, sketch array<bigint>"), 0.4).explain()
+    near_dedup.group(docs).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_rows_with_repeated_or_missing_ids_are_judged_by_their_texts(spark):
     def words(start, edit=""):
         return " ".join([*(f"w{i}" for i in range(start, start + 100)), edit])
