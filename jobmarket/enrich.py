@@ -101,7 +101,7 @@ def dedupe_offer_sources(offres: DataFrame, web: DataFrame) -> DataFrame:
         "_key", F.col("date_publication").alias("_day")
     ).agg(F.min("id").alias("id_api"))
     back = F.explode(F.transform(F.sequence(F.lit(0), F.lit(MAX_DAYS_LATER)), lambda n: F.date_sub("date_publication", n)))
-    found = site.select(F.col("id").alias("id_web"), "_key", back.alias("_day")).join(days, ["_key", "_day"]).groupBy(
+    found = site.select(F.col("id").alias("id_web"), "_key", back.alias("_day")).join(days.hint("merge"), ["_key", "_day"]).groupBy(
         "id_web"
     ).agg(F.max_by("id_api", "_day").alias("id_api"))
     first = found.groupBy("id_api").agg(F.min("id_web").alias("id_web"))
@@ -109,16 +109,16 @@ def dedupe_offer_sources(offres: DataFrame, web: DataFrame) -> DataFrame:
     shared = [c for c in offres.columns if c != "id" and c in web.columns]
     types = {f.name: f.dataType for f in offres.schema.fields}
     extra = [c for c in WEB_ONLY if c in web.columns]
-    partner = web.join(first, web["id"] == first["id_web"]).select(
+    partner = web.join(first.hint("merge"), web["id"] == first["id_web"]).select(
         "id_api", "id_web", F.struct(*shared, *extra).alias("_web")
     )
     order = [c for c in offres.columns if c != "id"]
-    api = offres.withColumnRenamed("id", "id_api").join(partner, "id_api", "left").select(
+    api = offres.withColumnRenamed("id", "id_api").join(partner.hint("merge"), "id_api", "left").select(
         "id_api", "id_web",
         *[F.coalesce(F.col(c), F.col(f"_web.{c}").cast(types[c])).alias(c) if c in shared else F.col(c) for c in order],
         *[F.col(f"_web.{c}").alias(c) for c in extra],
     )
-    alone = web.join(found.select(F.col("id_web").alias("id")), "id", "left_anti").select(
+    alone = web.join(found.select(F.col("id_web").alias("id")).hint("merge"), "id", "left_anti").select(
         F.lit(None).cast("string").alias("id_api"), F.col("id").alias("id_web"),
         *[(F.col(c) if c in shared else F.lit(None)).cast(types[c]).alias(c) for c in order], *extra,
     )
@@ -145,7 +145,7 @@ def add_companies(offers: DataFrame, register: DataFrame) -> DataFrame:
 
     def only(*keys: str, out: str) -> DataFrame:
         groups = companies.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.any_value("company").alias(out))
-        return groups.where(F.col("_n") == 1).drop("_n")
+        return groups.where(F.col("_n") == 1).drop("_n").hint("merge")
 
     named = offers.withColumn("_name", company_name(F.col("nom_acheteur"))).withColumn("_dept", F.col("code_departement"))
     found = named.join(only("_name", out="_alone"), "_name", "left").join(
@@ -159,8 +159,10 @@ def add_companies(offers: DataFrame, register: DataFrame) -> DataFrame:
 def build_offer_base(offres: DataFrame, web: DataFrame, register: DataFrame) -> DataFrame:
     """Both sources merged, with occupations detected for web offers and companies from the register."""
     merged = dedupe_offer_sources(offres, web)
-    detected = detect_rome(web, offres).select(F.col("id").alias("id_web"), "code_rome_detected")
-    coded = merged.join(detected, "id_web", "left").withColumn("code_rome", F.coalesce("code_rome", "code_rome_detected"))
+    detected = detect_rome(web, offres).select(F.col("id").alias("_id"), "code_rome_detected")
+    # API offers without a web id find nothing, but by their own id they spread over all tasks.
+    own = (F.coalesce("id_web", "id_api") == F.col("_id")) & F.col("id_web").isNotNull()
+    coded = merged.join(detected.hint("merge"), own, "left").withColumn("code_rome", F.coalesce("code_rome", "code_rome_detected"))
     return add_companies(coded.select(*merged.columns), register)
 
 
@@ -270,18 +272,18 @@ def keyword_votes(labelled: DataFrame) -> DataFrame:
     per_word = per.groupBy("word").agg(F.sum("n").alias("n_word"), F.count(F.lit(1)).alias("n_romes"))
     every = known.agg(F.countDistinct("code_rome").alias("_every"))
     weight = F.col("n") / F.col("n_word") * F.log((F.col("_every") + 1) / F.col("n_romes"))
-    return per.join(per_word, "word").crossJoin(F.broadcast(every)).select("word", "code_rome", weight.alias("weight"))
+    return per.join(per_word.hint("merge"), "word").crossJoin(F.broadcast(every)).select("word", "code_rome", weight.alias("weight"))
 
 
 def assign_rome(offers: DataFrame, votes: DataFrame, id_col: str = "id") -> DataFrame:
     """Occupation with the greatest summed weight per offer (ties: smallest code)."""
-    scored = offer_words(offers, id_col).join(votes, "word").groupBy(id_col, "code_rome").agg(
+    scored = offer_words(offers, id_col).join(votes.hint("merge"), "word").groupBy(id_col, "code_rome").agg(
         F.round(F.sum("weight"), 9).alias("score")
     )
     best = scored.groupBy(id_col).agg(
         F.min_by("code_rome", F.struct(-F.col("score"), "code_rome")).alias("code_rome"), F.max("score").alias("score")
     )
-    return offers.select(id_col).distinct().join(best, id_col, "left")
+    return offers.select(id_col).distinct().join(best.hint("merge"), id_col, "left")
 
 
 def detect_rome(web: DataFrame, offres: DataFrame) -> DataFrame:

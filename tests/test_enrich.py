@@ -4,6 +4,7 @@ from datetime import date, datetime, timezone
 
 from jobmarket import enrich
 from jobmarket.schemas import OFFER_PAGES, ddl
+from jobmarket.storage import write_table
 
 T0 = datetime(2026, 8, 1, tzinfo=timezone.utc)
 
@@ -76,6 +77,17 @@ def test_only_vacancies_of_both_sources_collapse(spark):
     assert got == {("1", "8"), ("2", None), ("3", None), ("4", None), (None, "7"), (None, "9"), (None, "10"), (None, "11")}
 
 
+def test_growing_tables_never_pass_through_the_driver(spark, tmp_path, capsys):
+    layout = OFFER + ", description string, code_rome string, code_naf string"
+    offers = spark.createDataFrame([("1", "api", "Soudeur", "ACME", "38", date(2026, 8, 10), "Souder", "R1", None)], layout)
+    register = spark.createDataFrame([(9, "ACME", "38", None)], "siren bigint, denomination string, code_departement string, code_naf string")
+    offers, register = write_table(offers, f"{tmp_path}/offers"), write_table(register, f"{tmp_path}/register")
+    enrich.build_offer_base(offers, offers, register).explain()
+    plan = capsys.readouterr().out
+    # Only the number of occupations, a single row, is broadcast.
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_companies_are_named_only_when_certain(spark):
     register = spark.createDataFrame(
         [(1, "TOLERIE ALPHA SAS", "38", "25A"), (2, "BETA SARL", "38", "25B"), (3, "Beta SA", "69", None),
