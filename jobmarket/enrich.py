@@ -213,7 +213,8 @@ def extract_skills(offres: DataFrame, referentiel: DataFrame, as_of: datetime |
     All words of the label have to stand next to each other, the verb included;
     case, accents and spacing do not matter. A text becomes its stretches of as
     many words as some label has, and those meet the labels by equality, so the
-    work grows with the text. A whole label found is certain: its score is 1.
+    work grows with the text. Every task gets the dictionary, never the texts. A
+    whole label found is certain: its score is 1.
     """
     labels = referentiel.select("code_competence", all_words(F.col("libelle")).alias("w")).where(F.size("w") > 0)
     # A handful of numbers: labels have few words.
@@ -228,7 +229,7 @@ def extract_skills(offres: DataFrame, referentiel: DataFrame, as_of: datetime |
     every = F.flatten(F.array(*[stretches(n) for n in lengths])) if lengths else F.array().cast("array<string>")
     texts = offres.select(F.col("id").alias("offre_id"), all_words(F.col("description")).alias("w"))
     stamp = F.lit(as_of or datetime(2027, 1, 1)).cast("timestamp")
-    return texts.select("offre_id", F.explode(every).alias("stretch")).join(labels, "stretch").select(
+    return texts.select("offre_id", F.explode(every).alias("stretch")).join(F.broadcast(labels), "stretch").select(
         "offre_id", "code_competence", F.lit(1).cast("float").alias("score_confiance"),
         F.lit(SKILL_METHOD).alias("methode_extraction"), stamp.alias("date_extraction"),
     ).distinct()
@@ -240,12 +241,14 @@ def missing_skills(offres: DataFrame, referentiel: DataFrame) -> DataFrame:
         F.col("id").alias("offre_id"), "code_rome", F.coalesce("offres_manque_candidats", F.lit(False)).alias("hard")
     )
     total = offers.groupBy("code_rome").agg(F.count(F.lit(1)).alias("_n"), F.count_if("hard").alias("_hard"))
-    found = extract_skills(offres, referentiel).select("offre_id", "code_competence").join(offers, "offre_id")
+    found = extract_skills(offres, referentiel).select("offre_id", "code_competence").join(offers.hint("merge"), "offre_id")
     per_skill = found.groupBy("code_rome", "code_competence").agg(
         F.count(F.lit(1)).alias("n_offers"), F.count_if("hard").alias("n_forte")
     )
     exact = [F.col(c).cast("decimal(19,0)") for c in ("n_forte", "_n", "_hard", "n_offers")]
-    return per_skill.join(total, "code_rome").join(referentiel.select("code_competence", "libelle"), "code_competence").select(
+    named = per_skill.join(referentiel.select("code_competence", "libelle").hint("merge"), "code_competence")
+    # One row per occupation, however many offers there are.
+    return named.join(F.broadcast(total), "code_rome").select(
         "code_rome", "code_competence", "libelle", "n_offers", "n_forte",
         (F.col("n_forte") / F.col("n_offers")).alias("part_forte"), (F.col("_hard") / F.col("_n")).alias("part_metier"),
         (exact[0] * exact[1] > exact[2] * exact[3]).alias("manquante"),

@@ -55,24 +55,24 @@ def occupation_bridges(offres: DataFrame, referentiel: DataFrame) -> DataFrame:
     typical in the one left.
     """
     offers = offres.where("code_rome is not null").select(F.col("id").alias("offre_id"), "code_rome")
-    found = extract_skills(offres, referentiel).select("offre_id", "code_competence").join(offers, "offre_id")
+    found = extract_skills(offres, referentiel).select("offre_id", "code_competence").join(offers.hint("merge"), "offre_id")
     sizes = offers.groupBy("code_rome").agg(F.count(F.lit(1)).alias("size"))
     asked = found.groupBy("code_rome", "code_competence").agg(F.count(F.lit(1)).alias("n"))
     everywhere = asked.groupBy("code_competence").agg(F.sum("n").alias("n_all"))
     total = sizes.agg(F.sum("size").alias("total"))
     n, n_all, size, every = (F.col(c).cast("decimal(19,0)") for c in ("n", "n_all", "size", "total"))
-    shares = asked.join(sizes, "code_rome").join(everywhere, "code_competence").crossJoin(F.broadcast(total)).select(
+    shares = asked.join(F.broadcast(sizes), "code_rome").join(everywhere.hint("merge"), "code_competence").crossJoin(F.broadcast(total)).select(
         "code_rome", "code_competence", (F.col("n") / F.col("size")).alias("share"), (n * every > n_all * size).alias("typical")
     )
     lacking = missing_skills(offres, referentiel).where("manquante").select("code_rome", "code_competence", F.lit(True).alias("lacking"))
     # At most as many entries as the dictionary has skills.
-    per_rome = shares.join(lacking, ["code_rome", "code_competence"], "left").groupBy("code_rome").agg(
+    per_rome = shares.join(lacking.hint("merge"), ["code_rome", "code_competence"], "left").groupBy("code_rome").agg(
         F.sum("share").alias("all_shares"),
         F.collect_set(F.when(F.col("typical"), F.col("code_competence"))).alias("typical"),
         F.collect_set(F.when(F.col("typical") & F.col("lacking"), F.col("code_competence"))).alias("wanted"),
     )
     a, b = (shares.select("code_competence", F.col("code_rome").alias(r), F.col("share").alias(f"s_{r}")) for r in "ab")
-    common = a.join(b, "code_competence").where("a < b").groupBy("a", "b").agg(
+    common = a.join(b.hint("merge"), "code_competence").where("a < b").groupBy("a", "b").agg(
         F.count(F.lit(1)).alias("n_communes"), F.sum(F.least("s_a", "s_b")).alias("smaller")
     )
     one, two = (per_rome.select(F.col("code_rome").alias(r), F.struct("*").alias(f"of_{r}")) for r in "ab")
@@ -108,12 +108,12 @@ def skills_observatory(
         F.countDistinct("siren").alias("n_companies"),
     )
     lacking = missing_skills(offres, referentiel).where("manquante").select("code_rome", "code_competence")
-    named = coded.select(F.col("id").alias("offre_id"), *pair).join(skills.select("offre_id", "code_competence"), "offre_id")
-    wanted = named.join(lacking, ["code_rome", "code_competence"]).groupBy(*pair).agg(
+    named = coded.select(F.col("id").alias("offre_id"), *pair).join(skills.select("offre_id", "code_competence").hint("merge"), "offre_id")
+    wanted = named.join(lacking.hint("merge"), ["code_rome", "code_competence"]).groupBy(*pair).agg(
         F.array_sort(F.collect_set("code_competence")).alias("competences_manquantes")
     )
     rates = tension_by_occupation_territory(offres, raw_stats).select(*pair, F.col("access_rate").alias("taux_acces_emploi"))
-    report = counts.join(rates, pair, "left").join(wanted, pair, "left").select(
+    report = counts.join(rates.hint("merge"), pair, "left").join(wanted.hint("merge"), pair, "left").select(
         *pair, "n_offers", "n_forte", "n_companies", "taux_acces_emploi",
         (F.col("n_offers") * F.col("taux_acces_emploi") / 100).alias("tension_index"),
         F.coalesce("competences_manquantes", F.array().cast("array<string>")).alias("competences_manquantes"),

@@ -3,8 +3,9 @@
 import json
 from datetime import date, datetime
 
-from jobmarket import observatory
+from jobmarket import enrich, observatory
 from jobmarket.schemas import OFFER_RESPONSES, RAW_STATS, ddl
+from jobmarket.storage import write_table
 
 SKILLS = [("C1", "Souder"), ("C2", "Lire un plan"), ("C3", "Python")]
 
@@ -41,6 +42,14 @@ def test_bridges_between_occupations(spark):
     assert got["R1", "R2"].a_acquerir == ["C3"] and got["R2", "R1"].a_acquerir == []
 
 
+def test_only_the_dictionary_and_totals_are_broadcast(spark, tmp_path, capsys):
+    offers = write_table(spark.createDataFrame([("1", "R1", "souder", True)], OFFERS), f"{tmp_path}/offers")
+    ref = write_table(spark.createDataFrame(SKILLS, "code_competence string, libelle string"), f"{tmp_path}/skills")
+    enrich.missing_skills(offers, ref).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("BroadcastHashJoin") == 2 and plan.count("SortMergeJoin") == 2
+
+
 def test_observatory_counts_merged_vacancies_once(spark, tmp_path):
     layout = "id string, source string, titre string, nom_acheteur string, code_departement string, date_publication date, " \
         "description string, code_rome string, code_naf string, offres_manque_candidats boolean"
