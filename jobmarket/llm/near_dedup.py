@@ -333,7 +333,7 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     )
     row = F.struct(*[column(c) for c in docs.columns]).alias("row")
     marked = _marked(docs.select(key, row), touched)
-    some = marked.where("marked").join(touched, "id", "left")
+    some = marked.where("marked").join(touched.hint("merge"), "id", "left")
     one = some.where("stays").groupBy("id").agg(F.first("row").alias("row"))
     stay = marked.where("not marked").select("row").union(some.where("stays is null").select("row")).union(one.select("row"))
     return stay.select("row.*")
