@@ -25,10 +25,11 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,10 +50,12 @@ PIECES = 1024  # pieces it returns at once, at most 16 MB
 PIECE = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, piece_ids binary"
 
 
-# How the tokenizer divides a text after lowering its letters, and the same for texts of LATIN characters.
+# How the tokenizer divides a text after lowering its letters, and the same for Latin characters.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-LATIN = re.compile("[!-{}~À-ÖØ-öø-ÿ]+")  # no bar, which all special tokens have
-PARTS = re.compile("'(?:[stmd]|re|ve|ll)|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+# The patterns below read many words at once, one a line.
+BEYOND_LATIN = re.compile("^.*[^!-{}~À-ÖØ-öø-ÿ\n].*$", re.MULTILINE)  # the bar is beyond: all special tokens have it
+PARTS = re.compile("\n|'(?:[stmd]|re|ve|ll)|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9\n]+")
+LINE_END = b"\xff" * 4  # no token has this id
 
 
 @dataclass
@@ -91,25 +94,46 @@ class WordIds(dict):
         self.model.no_padding()
         self.pieces: dict[str, bytes] = {}
 
-    def learn(self, words: set[bytes]) -> None:
-        """Encode those of ``words`` that are new."""
-        new = words - self.keys()
+    def encode(self, texts: pa.Array, end: bytes) -> pa.Array:
+        """Packed ids of each text (UTF-8 bytes), then ``end``; every different word is looked up once."""
+        split = pc.ascii_split_whitespace(pc.fill_null(texts, b"").view(pa.string()))
+        found = split.values.view(pa.binary()).dictionary_encode()
+        different = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self.learn(different)
+        ids = pa.array([*map(self.__getitem__, different)], pa.binary()).take(found.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
+        return pc.binary_join_element_wise(joined, end, b"")
+
+    def learn(self, words: list[bytes]) -> None:
+        """Encode those of ``words``, all different, that are new."""
+        new = [w for w in words if w not in self]
         if len(self) + len(new) > MOST_WORDS:
             self.clear()
             self.pieces.clear()
             new = words
-        rest, split = [], {}
-        for w in new:
-            text = w.decode("utf-8", "replace")
-            if self.vocab and LATIN.fullmatch(text):
-                split[w] = PARTS.findall(text.lower())
-            else:
-                rest.append((w, text))
-        if fresh := list(set().union(*split.values()) - self.pieces.keys()):
+        if not new:
+            return
+        lines = b"\n".join(new).decode("utf-8", "replace")
+        texts = lines.split("\n")
+        beyond = set(BEYOND_LATIN.findall(lines) if self.vocab else texts)
+        if beyond:
+            other = [t in beyond for t in texts]
+            found = self.model.encode_batch_fast([*compress(texts, other)], add_special_tokens=False)
+            self.update(zip(compress(new, other), (np.array(e.ids, "<u4").tobytes() for e in found), strict=True))
+            latin = [not o for o in other]
+            new, lines = [*compress(new, latin)], "\n".join(compress(texts, latin))
+        if new:
+            self.update(zip(new, self.merge_lines(lines.lower() + "\n"), strict=True))
+
+    def merge_lines(self, lines: str) -> list[bytes]:
+        """Packed ids of each line, a word of lower-case Latin characters."""
+        split = PARTS.findall(lines)
+        if fresh := list(set(split) - self.pieces.keys() - {"\n"}):
             self.pieces.update(zip(fresh, merge_words([p.encode() for p in fresh], self.vocab), strict=True))
-        self.update((w, b"".join(map(self.pieces.__getitem__, pieces))) for w, pieces in split.items())
-        found = self.model.encode_batch_fast([text for _, text in rest], add_special_tokens=False)
-        self.update((w, np.array(e.ids, "<u4").tobytes()) for (w, _), e in zip(rest, found, strict=True))
+        self.pieces["\n"] = LINE_END
+        packed = b"".join(map(self.pieces.__getitem__, split))
+        ends = 4 * np.flatnonzero(np.frombuffer(packed, "<u4") == 0xFFFFFFFF)
+        return [packed[i:j] for i, j in zip([0, *(ends[:-1] + 4).tolist()], ends.tolist(), strict=True)]
 
 
 def encode(docs: DataFrame, tokenizer: Tokenization, end_id: int = 2, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -125,9 +149,7 @@ def encode(docs: DataFrame, tokenizer: Tokenization, end_id: int = 2, text: str
         end = end_id.to_bytes(4, "little")
 
         def work(texts: pa.Array) -> dict[str, pa.Array]:
-            split = [(t or b"").split() for t in texts.to_pylist()]
-            words.learn(set().union(*split))
-            return {"token_ids": pa.array([b"".join([*map(words.__getitem__, s), end]) for s in split], pa.binary())}
+            return {"token_ids": words.encode(texts, end)}
 
         return work
 

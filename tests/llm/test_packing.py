@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -67,3 +68,29 @@ def test_sequences_hold_every_token_once(spark, monkeypatch, batch):
         assert got == (want * (2 if i == 1001 else 1))
     assert all(n <= 64 and n & (n - 1) == 0 for n in sequences.values())
     assert packing.pack_texts(docs.limit(0), packing.load_tokenizer()).count() == 0
+
+
+@pytest.mark.parametrize("merges_known", [True, False])
+def test_every_different_word_is_looked_up_once(merges_known):
+    looked_up = []
+
+    class Watched(packing.WordIds):
+        def __getitem__(self, word):
+            looked_up.append(word)
+            return super().__getitem__(word)
+
+    tokenizer = packing.load_tokenizer()
+    if not merges_known:
+        tokenizer.vocab = None
+    texts = ["One two,\ttwo don't " * 300, None, "", " \n", "Été ÷ 中文 a|b two, 42nd", "One two,"]
+    words = Watched(tokenizer)
+    for _ in range(2):
+        looked_up.clear()
+        found = words.encode(pa.array([t and t.encode() for t in texts], pa.binary()), b"\2\0\0\0")
+        assert len(looked_up) == len(set(looked_up)) <= 11
+        library = Tokenizer.from_str(tokenizer.spec)
+        library.no_truncation()
+        library.no_padding()
+        for text, ids in zip(texts, found.to_pylist(), strict=True):
+            want = library.encode(text or "", add_special_tokens=False).ids + [2]
+            assert np.frombuffer(ids, "<u4").tolist() == want
