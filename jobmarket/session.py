@@ -5,14 +5,20 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
+# Rows sent to Python at once. A worker holds two such batches, whatever the size of their pages.
+BATCH_BYTES = 4 << 20
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings every job assumes.
 
     JSON objects with a repeated key keep the last value (as common JSON readers
-    do) instead of failing to parse, and times are shown in UTC.
+    do) instead of failing to parse, and times are shown in UTC. Rows go to Python
+    in batches of a few megabytes, or one row, instead of up to 10,000 rows.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return spark
 
 

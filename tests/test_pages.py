@@ -5,9 +5,11 @@ from datetime import date, datetime, timezone
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from jobmarket.operators import pages
 from jobmarket.schemas import OFFER_PAGES, ddl
+from jobmarket.session import BATCH_BYTES, configure
 from jobmarket.sources.html import slices
 
 SEEN = datetime(2026, 9, 9, tzinfo=timezone.utc)
@@ -38,6 +40,17 @@ def test_large_batches_are_read_piece_by_piece():
     assert list(slices(batch.slice(6), "html")) == []
 
 
+def test_python_gets_few_large_pages_at_once(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    large = configure(spark).range(0, 24, 1, 1).select(F.repeat(F.lit("x"), 1 << 20).alias("html"))
+    found = [r.size for r in large.mapInArrow(sizes, "size bigint").collect()]
+    assert sum(found) >= 24 << 20
+    assert max(found) <= 2 * BATCH_BYTES
+
+
 def test_kinds_of_pages(spark):
     parts = read(spark, page(""), page("", "error404"), page("", ""), "<html>", None)
     assert [r.page_type for r in pages.classify_pages(parts).orderBy("page_id").collect()] == ["offer", "404", "waf", "waf", None]
